@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarkflow.schema import EVENT_KEY, EVENT_VERSION, FEATURES, LABEL
@@ -50,15 +50,15 @@ def latest_versions(df: DataFrame, key: str = EVENT_KEY,
     """One row per key: the row with the highest version.
 
     Rows equal in (key, version) are copies, so any of them may stand for the
-    group.  The aggregate collapses copies map-side before the shuffle on the
-    key, and the key has no hot values (at most a few versions per event).
+    group.  One shuffle on the key, which has no hot values (at most a few
+    versions per event), then a sort within each partition.  Columns pass
+    through unaliased, which keeps Catalyst's constraint inference small on
+    wide rows.
     """
-    others = [c for c in df.columns if c not in (key, version)]
-    packed = F.struct(F.col(version).alias(version), *[F.col(c) for c in others])
-    return (df.groupBy(key)
-            .agg(F.max(packed).alias("_latest"))
-            .select(key, *[F.col(f"_latest.{c}").alias(c) for c in [version] + others])
-            .select(*df.columns))
+    newest = Window.partitionBy(key).orderBy(F.col(version).desc())
+    return (df.withColumn("_newest", F.row_number().over(newest))
+            .where(F.col("_newest") == 1)
+            .drop("_newest"))
 
 
 def clean_events(df: DataFrame, key: str = EVENT_KEY, version: str = EVENT_VERSION,

@@ -122,17 +122,22 @@ def fit_stages_on_train(spark: SparkSession, tables_dir: str) -> DataFrame:
         return persist_result(stages.join(areas.select("model", "auc_roc"), "model"))
 
 
+def train_and_save(spark: SparkSession, tables_dir: str, model: str, folder: str,
+                   run_id: str | None = None, **params) -> str:
+    """Fit ``model`` on the training rows, save it as ``<model>_<run_id>`` and return its path."""
+    train, _test = split_rows(spark, tables_dir)
+    with layout.balanced_cache(train) as (tr,):
+        fitted = fit_models(tr, {model: params})[model]
+        return save_model(fitted, folder, model, run_id or new_run_id())
+
+
 def batch_score(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score every clean event with a saved boosted-tree model.
 
     The model is fitted as in ``gradient_boosted_trees``, saved, loaded back
     and applied row-wise to all clean rows, train and test alike.
     """
-    folder = model_dir or scratch_dir(spark, "models")
-    train, test = split_rows(spark, tables_dir)
-    with layout.balanced_cache(train, test) as (tr, _te):
-        fitted = fit_models(tr, {"gbt": {}})["gbt"]
-        path = save_model(fitted, folder, "gbt", new_run_id())
+    path = train_and_save(spark, tables_dir, "gbt", model_dir or scratch_dir(spark, "models"))
     model = load_model(path)
     rows = clean(spark, tables_dir).select(EVENT_KEY, LABEL, *FEATURES)
     return score(model, rows, KEEP)

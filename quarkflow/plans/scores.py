@@ -275,3 +275,18 @@ STAMP_RUN_SQL = """
 SELECT score_run, model, event_id, label, raw_margin, probability, prediction,
        '20260501_093000' AS run_id, 0.3::DOUBLE AS sample_fraction
 FROM event_scores"""
+
+EVALUATE_PREDICTIONS_SQL = "WITH" + _CELLS + "," + _areas_sql("stored", "raw_margin") + """,
+parts AS (SELECT *, """ + _F1_PARTS + """ FROM cells),
+counts AS (
+  SELECT score_run, model,
+         list(struct_pack(y := y, yhat := yhat, count := n) ORDER BY y, yhat)
+           AS confusion_matrix_counts
+  FROM (SELECT score_run, model, trunc(label)::INTEGER AS y,
+               trunc(prediction)::INTEGER AS yhat, count(*)::BIGINT AS n
+        FROM stored GROUP BY ALL)
+  GROUP BY score_run, model)
+SELECT a.score_run, a.model, a.auc_roc, a.auc_pr,
+       (c.f1_0 * (c.tn + c.fp) + c.f1_1 * (c.fn + c.tp)) / (c.tn + c.fp + c.fn + c.tp) AS f1,
+       k.confusion_matrix_counts
+FROM areas a JOIN parts c USING (score_run, model) JOIN counts k USING (score_run, model)"""

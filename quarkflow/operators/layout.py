@@ -37,7 +37,7 @@ def partition_sizes(df: DataFrame) -> DataFrame:
 
 
 def training_partitions(spark, rows: int, rows_per_partition: int = 1_000_000,
-                        min_rows_per_task: int = 20_000) -> int:
+                        min_rows_per_task: int = 4_000) -> int:
     """A partition count for cached training rows.
 
     Enough partitions that each holds at most ``rows_per_partition`` rows, and

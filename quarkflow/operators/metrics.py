@@ -31,21 +31,28 @@ def _count_below(bounds: Column, value: Column, lo: int, hi: int) -> Column:
         .otherwise(_count_below(bounds, value, lo, mid))
 
 
+def _weight(weight: str | None) -> Column:
+    return F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
+
+
 def score_groups(df: DataFrame, group_cols: list[str], label: str,
-                 score: str) -> DataFrame:
+                 score: str, weight: str | None = None) -> DataFrame:
     """One row per (group, distinct score): ``_s``, positives ``_p`` and negatives ``_q``.
 
-    Rows whose label or score is null are left out.
+    Rows whose label or score is null are left out.  With ``weight``, each
+    row stands for that many rows.
     """
+    w = _weight(weight)
+    zero = F.lit(0).cast("long")
     return (df.where(F.col(label).isNotNull() & F.col(score).isNotNull())
             .groupBy(*group_cols, F.col(score).alias("_s"))
-            .agg(F.count_if(F.col(label) == 1).alias("_p"),
-                 F.count_if(F.col(label) == 0).alias("_q")))
+            .agg(F.sum(F.when(F.col(label) == 1, w).otherwise(zero)).alias("_p"),
+                 F.sum(F.when(F.col(label) == 0, w).otherwise(zero)).alias("_q")))
 
 
 def rank_areas(df: DataFrame, group_cols: list[str], label: str = "label",
                score: str = "score", buckets: int = DEFAULT_SCORE_BUCKETS,
-               accuracy: int = 10000) -> DataFrame:
+               accuracy: int = 10000, weight: str | None = None) -> DataFrame:
     """Exact rank areas per group, tied scores grouped together.
 
     Groups of equal score are visited highest first.  With ``p``/``q`` a
@@ -62,9 +69,9 @@ def rank_areas(df: DataFrame, group_cols: list[str], label: str = "label",
     """
     if not group_cols:
         return rank_areas(df.withColumn("_all", F.lit(0)), ["_all"], label, score,
-                          buckets, accuracy).drop("_all")
+                          buckets, accuracy, weight).drop("_all")
     g = list(group_cols)
-    points = score_groups(df, g, label, score)
+    points = score_groups(df, g, label, score, weight)
     n_bounds = buckets - 1
     probs = [(i + 1) / buckets for i in range(n_bounds)]
     bounds = points.groupBy(*g).agg(
@@ -112,7 +119,7 @@ def rank_areas(df: DataFrame, group_cols: list[str], label: str = "label",
 
 
 def confusion_counts(df: DataFrame, group_cols: list[str], label: str = "label",
-                     prediction: str = "prediction") -> DataFrame:
+                     prediction: str = "prediction", weight: str | None = None) -> DataFrame:
     """Long-form counts: one row per non-empty (group, y, yhat) cell.
 
     ``y`` and ``yhat`` are the label and prediction cast to int (fraction
@@ -122,20 +129,28 @@ def confusion_counts(df: DataFrame, group_cols: list[str], label: str = "label",
             .groupBy(*group_cols,
                      F.col(label).cast("int").alias("y"),
                      F.col(prediction).cast("int").alias("yhat"))
-            .agg(F.count(F.lit(1)).alias("count")))
+            .agg(F.sum(_weight(weight)).alias("count")))
+
+
+def cell_aggregates(label: str = "label", prediction: str = "prediction",
+                    weight: str | None = None) -> list[Column]:
+    """Aggregates tn, fp, fn, tp over rows (each standing for ``weight`` rows)."""
+    y, yhat, w = F.col(label), F.col(prediction), _weight(weight)
+    zero = F.lit(0).cast("long")
+
+    def cell(cond: Column, name: str) -> Column:
+        return F.sum(F.when(cond, w).otherwise(zero)).alias(name)
+
+    return [cell((y == 0) & (yhat == 0), "tn"), cell((y == 0) & (yhat == 1), "fp"),
+            cell((y == 1) & (yhat == 0), "fn"), cell((y == 1) & (yhat == 1), "tp")]
 
 
 def confusion_cells(df: DataFrame, group_cols: list[str], label: str = "label",
-                    prediction: str = "prediction") -> DataFrame:
+                    prediction: str = "prediction", weight: str | None = None) -> DataFrame:
     """Dense two-by-two cells per group: tn, fp, fn, tp (zero when empty)."""
-    y = F.col(label)
-    yhat = F.col(prediction)
-    return (df.where(y.isNotNull() & yhat.isNotNull())
+    return (df.where(F.col(label).isNotNull() & F.col(prediction).isNotNull())
             .groupBy(*group_cols)
-            .agg(F.count_if((y == 0) & (yhat == 0)).alias("tn"),
-                 F.count_if((y == 0) & (yhat == 1)).alias("fp"),
-                 F.count_if((y == 1) & (yhat == 0)).alias("fn"),
-                 F.count_if((y == 1) & (yhat == 1)).alias("tp")))
+            .agg(*cell_aggregates(label, prediction, weight)))
 
 
 def matrix_column() -> Column:
@@ -159,16 +174,30 @@ def with_f1(cells: DataFrame, zero_value: float | None = 0.0) -> DataFrame:
 
 
 def nested_counts(df: DataFrame, group_cols: list[str], label: str = "label",
-                  prediction: str = "prediction") -> DataFrame:
+                  prediction: str = "prediction", weight: str | None = None) -> DataFrame:
     """Per group, the non-empty cells as ``array<struct<y, yhat, count>>`` sorted by y, yhat."""
-    counts = confusion_counts(df, group_cols, label, prediction)
+    counts = confusion_counts(df, group_cols, label, prediction, weight)
     return counts.groupBy(*group_cols).agg(
         F.array_sort(F.collect_list(F.struct("y", "yhat", "count")))
         .alias("confusion_matrix_counts"))
 
 
+def score_table(df: DataFrame, group_cols: list[str], label: str = "label",
+                score: str = "raw_margin", prediction: str = "prediction") -> DataFrame:
+    """Rows counted per (group, score, label, prediction): the ``_w`` column.
+
+    Every metric here can be computed from this table with ``weight="_w"``.
+    It is usually far smaller than the scored rows (tree scores repeat), and
+    computing it once lets several metrics share one pass over the input.
+    """
+    return df.groupBy(*group_cols, F.col(score).alias(score), F.col(label).alias(label),
+                      F.col(prediction).alias(prediction)) \
+        .agg(F.count(F.lit(1)).alias("_w"))
+
+
 def evaluate(df: DataFrame, group_cols: list[str], label: str = "label",
-             score: str = "raw_margin", prediction: str = "prediction") -> DataFrame:
+             score: str = "raw_margin", prediction: str = "prediction",
+             weight: str | None = None) -> DataFrame:
     """One metrics record per group: auc_roc, auc_pr, weighted f1 and nested counts.
 
     The areas are exact (see ``rank_areas``); the cell list per group has at
@@ -176,10 +205,11 @@ def evaluate(df: DataFrame, group_cols: list[str], label: str = "label",
     """
     if not group_cols:
         return evaluate(df.withColumn("_all", F.lit(0)), ["_all"], label, score,
-                        prediction).drop("_all")
-    areas = rank_areas(df, group_cols, label, score).select(*group_cols, "auc_roc", "auc_pr")
-    cells = with_f1(confusion_cells(df, group_cols, label, prediction)) \
+                        prediction, weight).drop("_all")
+    areas = rank_areas(df, group_cols, label, score, weight=weight) \
+        .select(*group_cols, "auc_roc", "auc_pr")
+    cells = with_f1(confusion_cells(df, group_cols, label, prediction, weight)) \
         .select(*group_cols, F.col("f1_weighted").alias("f1"))
-    nested = nested_counts(df, group_cols, label, prediction)
+    nested = nested_counts(df, group_cols, label, prediction, weight)
     return (areas.join(cells, group_cols, "full").join(nested, group_cols, "full")
             .select(*group_cols, "auc_roc", "auc_pr", "f1", "confusion_matrix_counts"))

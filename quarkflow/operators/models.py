@@ -34,11 +34,13 @@ from quarkflow.operators.features import (
 LINEAR_MODELS = ("logreg", "linear_svm")
 TREE_MODELS = ("random_forest", "gbt")
 
-# Default hyperparameters of each model.
+# Default hyperparameters of each model.  For forests, ``maxMemoryInMB`` only
+# sets how many tree nodes are split per pass over the data: a larger budget
+# means fewer passes and the same trees.
 DEFAULTS = {
     "logreg": {"maxIter": 30, "regParam": 0.01, "elasticNetParam": 0.0},
     "random_forest": {"numTrees": 80, "maxDepth": 8, "featureSubsetStrategy": "auto",
-                      "seed": 42},
+                      "seed": 42, "maxMemoryInMB": 512},
     "gbt": {"maxIter": 50, "maxDepth": 5, "stepSize": 0.1, "maxBins": 32, "seed": 42},
     "linear_svm": {"maxIter": 30, "regParam": 0.1},
 }

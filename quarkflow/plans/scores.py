@@ -19,6 +19,7 @@ from quarkflow.functions.columns import stamp_run as stamp_columns
 from quarkflow.functions.columns import threshold_predict as threshold_column
 from quarkflow.functions.columns import vector_element
 from quarkflow.operators import metrics as M
+from quarkflow.session import persist_result
 from quarkflow.tables import read_table
 
 GROUP = ["score_run", "model"]
@@ -105,10 +106,24 @@ def f1_binary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cells.select(*GROUP, "f1_class1")
 
 
+def counted_predictions(spark: SparkSession, tables_dir: str, score: str = "raw_margin",
+                        prediction: str = "prediction", probability_only: bool = False
+                        ) -> DataFrame:
+    """De-duplicated stored predictions counted per (run, model, score, label, prediction).
+
+    Checkpointed, so the metrics built on it share one scan and one
+    de-duplication of the input instead of repeating them per metric.
+    """
+    rows = stored_predictions(spark, tables_dir)
+    if probability_only:
+        rows = rows.where(F.col("probability").isNotNull())
+    return persist_result(M.score_table(rows, GROUP, "label", score, prediction))
+
+
 def evaluate_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One metrics record per scoring run and model, with nested confusion counts."""
-    return M.evaluate(stored_predictions(spark, tables_dir), GROUP, "label", "raw_margin",
-                      "prediction")
+    counted = counted_predictions(spark, tables_dir)
+    return M.evaluate(counted, GROUP, "label", "raw_margin", "prediction", weight="_w")
 
 
 def evaluate_stored_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,17 +132,19 @@ def evaluate_stored_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     A metric with a zero denominator is null, and so are all areas of a group
     holding only one class.
     """
-    rows = stored_predictions(spark, tables_dir)
-    areas = M.rank_areas(rows, GROUP, "label", "raw_margin")
+    counted = counted_predictions(spark, tables_dir)
+    areas = M.rank_areas(counted, GROUP, "label", "raw_margin", weight="_w")
     one_class = (F.col("positives") == 0) | (F.col("negatives") == 0)
     areas = areas.select(
         *GROUP,
         *[F.when(one_class, F.lit(None).cast("double")).otherwise(F.col(c)).alias(c)
           for c in ("auc_roc", "auc_pr", "average_precision")])
-    sizes = rows.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n"),
-                                     F.count_if(F.col("label") == 1).alias("positives"))
-    cells = M.with_f1(M.confusion_cells(rows, GROUP), zero_value=None)
-    return (sizes.join(areas, GROUP, "left").join(cells, GROUP, "left")
+    w = F.col("_w")
+    cells = M.with_f1(counted.groupBy(*GROUP).agg(
+        F.sum(w).alias("n"),
+        F.sum(F.when(F.col("label") == 1, w).otherwise(0)).cast("long").alias("positives"),
+        *M.cell_aggregates(weight="_w")), zero_value=None)
+    return (cells.join(areas, GROUP, "left")
             .select(*GROUP, "n", "positives", "auc_roc", "auc_pr", "average_precision",
                     "tn", "fp", "fn", "tp", "f1_weighted", "f1_class1"))
 
@@ -141,10 +158,12 @@ def threshold_metrics(spark: SparkSession, tables_dir: str,
     """
     rows = stored_predictions(spark, tables_dir).where(F.col("probability").isNotNull())
     rows = threshold_column(rows, "probability", threshold)
-    areas = M.rank_areas(rows, GROUP, "label", "probability")
-    sizes = rows.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n_rows"))
-    cells = M.with_f1(M.confusion_cells(rows, GROUP, "label", "predicted"), zero_value=0.0)
-    return (sizes.join(areas, GROUP, "left").join(cells, GROUP, "left")
+    counted = persist_result(M.score_table(rows, GROUP, "label", "probability", "predicted"))
+    areas = M.rank_areas(counted, GROUP, "label", "probability", weight="_w")
+    cells = M.with_f1(counted.groupBy(*GROUP).agg(
+        F.sum("_w").alias("n_rows"), *M.cell_aggregates("label", "predicted", "_w")),
+        zero_value=0.0)
+    return (cells.join(areas, GROUP, "left")
             .select(*GROUP, "n_rows", "auc_roc", "average_precision", "tn", "fp", "fn", "tp",
                     "f1_class1", M.matrix_text().alias("confusion_matrix")))
 

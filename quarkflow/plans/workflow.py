@@ -120,10 +120,12 @@ def _baseline_pipelines(n_train: int) -> dict[str, Pipeline]:
         LogisticRegression(featuresCol=SCALED_VECTOR, labelCol=LABEL, maxIter=200,
                            regParam=1.0 / max(n_train, 1), elasticNetParam=0.0,
                            standardization=False)])
+    # The sample is capped at n rows, so caching each row's node per tree
+    # (numTrees ints per row) stays bounded and saves re-walking deep trees.
     forest = Pipeline(stages=[
         assemble_features(FEATURES, RAW_VECTOR),
         RandomForestClassifier(featuresCol=RAW_VECTOR, labelCol=LABEL, numTrees=200,
-                               maxDepth=10, seed=42)])
+                               maxDepth=10, seed=42, maxMemoryInMB=512, cacheNodeIds=True)])
     return {"baseline_logreg": logreg, "baseline_random_forest": forest}
 
 

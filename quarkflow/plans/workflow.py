@@ -23,7 +23,7 @@ from quarkflow.operators.features import (
     assemble_features,
     scale_features,
 )
-from quarkflow.operators.models import model_pipeline, score
+from quarkflow.operators.models import model_pipeline, score, tree_memory_budget
 from quarkflow.operators.sampling import sample_exact_n, stratified_split
 from quarkflow.plans.events import SAMPLE_FRACTION, clean
 from quarkflow.plans.records import summary_rows
@@ -113,19 +113,18 @@ def fit_pipeline_gbt() -> Pipeline:
     return model_pipeline("gbt", FEATURES, LABEL, maxIter=30, maxDepth=5, maxBins=32, seed=42)
 
 
-def _baseline_pipelines(n_train: int) -> dict[str, Pipeline]:
+def _baseline_pipelines(spark: SparkSession, n_train: int) -> dict[str, Pipeline]:
     logreg = Pipeline(stages=[
         assemble_features(FEATURES, RAW_VECTOR),
         scale_features(RAW_VECTOR, SCALED_VECTOR),
         LogisticRegression(featuresCol=SCALED_VECTOR, labelCol=LABEL, maxIter=200,
                            regParam=1.0 / max(n_train, 1), elasticNetParam=0.0,
                            standardization=False)])
-    # The sample is capped at n rows, so caching each row's node per tree
-    # (numTrees ints per row) stays bounded and saves re-walking deep trees.
     forest = Pipeline(stages=[
         assemble_features(FEATURES, RAW_VECTOR),
         RandomForestClassifier(featuresCol=RAW_VECTOR, labelCol=LABEL, numTrees=200,
-                               maxDepth=10, seed=42, maxMemoryInMB=512, cacheNodeIds=True)])
+                               maxDepth=10, seed=42,
+                               maxMemoryInMB=tree_memory_budget(spark))])
     return {"baseline_logreg": logreg, "baseline_random_forest": forest}
 
 
@@ -155,7 +154,7 @@ def baseline_models(spark: SparkSession, tables_dir: str, n: int = 300000,
     with layout.balanced_cache(train, test) as (tr, te):
         n_train = tr.count()
         n_rows = n_train + te.count()
-        for name, pipeline in _baseline_pipelines(n_train).items():
+        for name, pipeline in _baseline_pipelines(spark, n_train).items():
             start = time.perf_counter()
             model = pipeline.fit(tr)
             seconds = time.perf_counter() - start

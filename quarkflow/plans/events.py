@@ -361,3 +361,40 @@ SELECT s.split, count(t.split)::BIGINT AS n,
        count(*) FILTER (WHERE t.label = 1)::BIGINT AS positives
 FROM (VALUES ('train'), ('test')) s(split) LEFT JOIN tagged t USING (split)
 GROUP BY s.split"""
+
+
+def feature_drift_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per acquisition run and feature: how far the run's mean sits from the whole table's.
+
+    Over clean rows.  ``z`` is the run mean's distance from the overall mean
+    in standard errors (overall sample stddev / sqrt(run rows)); runs whose
+    features moved stand out with large ``|z|``.  Features are unpivoted so
+    every (run, feature) is one partial-aggregated group; a run holding a
+    large share of rows is combined map-side like any other.
+    """
+    rows = clean(spark, tables_dir)
+    long = rows.select("run_number", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in FEATURES])))
+    per_run = long.groupBy("run_number", "feature").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("value").alias("run_mean"))
+    overall = long.groupBy("feature").agg(F.avg("value").alias("overall_mean"),
+                                          F.stddev_samp("value").alias("overall_stddev"))
+    z = (F.col("run_mean") - F.col("overall_mean")) / \
+        (F.col("overall_stddev") / F.sqrt(F.col("n")))
+    return (per_run.join(F.broadcast(overall), "feature")
+            .select("run_number", "feature", "n", "run_mean", "overall_mean",
+                    "overall_stddev",
+                    F.when(F.col("overall_stddev") > 0, z).alias("z")))
+
+
+FEATURE_DRIFT_BY_RUN_SQL = "WITH" + CLEAN_CTE + """,
+long AS (SELECT run_number, feature, value FROM clean
+         UNPIVOT (value FOR feature IN (""" + ", ".join(FEATURES) + """))),
+per_run AS (SELECT run_number, feature, count(*)::BIGINT AS n, avg(value) AS run_mean
+            FROM long GROUP BY run_number, feature),
+overall AS (SELECT feature, avg(value) AS overall_mean, stddev_samp(value) AS overall_stddev
+            FROM long GROUP BY feature)
+SELECT p.run_number, p.feature, p.n, p.run_mean, o.overall_mean, o.overall_stddev,
+       CASE WHEN o.overall_stddev > 0
+            THEN (p.run_mean - o.overall_mean) / (o.overall_stddev / sqrt(p.n)) END AS z
+FROM per_run p JOIN overall o USING (feature)"""

@@ -309,3 +309,28 @@ SELECT a.score_run, a.model, a.auc_roc, a.auc_pr,
        (c.f1_0 * (c.tn + c.fp) + c.f1_1 * (c.fn + c.tp)) / (c.tn + c.fp + c.fn + c.tp) AS f1,
        k.confusion_matrix_counts
 FROM areas a JOIN parts c USING (score_run, model) JOIN counts k USING (score_run, model)"""
+
+
+def calibration_bins(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
+    """Probability calibration of each stored model: predicted against observed rate.
+
+    De-duplicated rows with a label and a probability are cut into ``bins``
+    equal-width probability bins (a probability of 1 falls in the top bin).
+    Per (score_run, model, bin): rows, mean predicted probability and the
+    observed share of positives.  A calibrated model has the two close.
+    """
+    rows = stored_predictions(spark, tables_dir).where(F.col("probability").isNotNull())
+    bin_index = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)).cast("int")
+    return rows.groupBy(*GROUP, bin_index.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg((F.col("label") == 1).cast("double")).alias("positive_rate"))
+
+
+CALIBRATION_BINS_SQL = """
+WITH stored AS (SELECT DISTINCT * FROM event_scores
+                WHERE label IS NOT NULL AND probability IS NOT NULL)
+SELECT score_run, model, least(floor(probability * 10), 9)::INTEGER AS bin,
+       count(*)::BIGINT AS n, avg(probability) AS mean_probability,
+       avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS positive_rate
+FROM stored GROUP BY ALL"""

@@ -26,7 +26,7 @@ CASES = [
     (records, "records_to_table"), (records, "nested_to_json"), (records, "f1_from_counts"),
     (records, "json_records_write"),
     (ingest, "parquet_write_partitioned"), (ingest, "parquet_scan"),
-    (tuning, "param_grid"),
+    (tuning, "param_grid"), (scores, "calibration_bins"), (events, "feature_drift_by_run"),
 ]
 
 

@@ -63,19 +63,30 @@ def balanced_cache(*frames: DataFrame, num_partitions: int | None = None,
     """Spread, cache and fill the cache of each frame; release them on exit.
 
     With ``num_partitions=None`` the count is chosen from the first frame's
-    size (see ``training_partitions``).  The cache spills to disk rather than
-    failing when it does not fit in memory.
+    size (see ``training_partitions``): that frame is cached as it comes,
+    counted, then rebalanced from the cache, so its upstream work runs once.
+    The cache spills to disk rather than failing when it does not fit in
+    memory.
     """
     cached: list[DataFrame] = []
+    staged: DataFrame | None = None
     try:
         parts = num_partitions
-        for i, frame in enumerate(frames):
+        for frame in frames:
+            source = frame
             if parts is None:
-                parts = training_partitions(frame.sparkSession, frame.count())
-            spread = balance(frame, parts).persist(storage)
+                staged = frame.persist(storage)
+                parts = training_partitions(frame.sparkSession, staged.count())
+                source = staged
+            spread = balance(source, parts).persist(storage)
             cached.append(spread)
             spread.count()
+            if staged is not None:
+                staged.unpersist()
+                staged = None
         yield tuple(cached)
     finally:
+        if staged is not None:
+            staged.unpersist()
         for frame in cached:
             frame.unpersist()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quarkflow.functions.columns import stamp_run as stamp_columns
 from quarkflow.functions.columns import threshold_predict as threshold_column
-from quarkflow.functions.columns import vector_element
+from quarkflow.functions.columns import positive_score as positive_score_column
 from quarkflow.operators import metrics as M
 from quarkflow.session import persist_result
 from quarkflow.tables import read_table
@@ -44,9 +44,11 @@ def select_predictions(spark: SparkSession, tables_dir: str, model: str = "gbt")
 def positive_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class-1 element of the two-class probability vector (1 - p, p) of each row."""
     rows = read_table(spark, tables_dir, "event_scores").where(F.col("probability").isNotNull())
-    vec = array_to_vector(F.array(1.0 - F.col("probability"), F.col("probability")))
-    return rows.select("score_run", "model", "event_id",
-                       vector_element(vec, 1).alias("score"))
+    vectors = rows.withColumn(
+        "_probabilities", array_to_vector(F.array(1.0 - F.col("probability"),
+                                                  F.col("probability"))))
+    return positive_score_column(vectors, "_probabilities", "score").select(
+        "score_run", "model", "event_id", "score")
 
 
 def threshold_predict(spark: SparkSession, tables_dir: str,

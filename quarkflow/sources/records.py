@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarkflow.schema import RUN_RECORD
+from quarkflow.session import persist_result
 
 CORRUPT = "_corrupt_record"
 RECORD_FIELDS = [f.name for f in RUN_RECORD.fields]
@@ -71,7 +72,7 @@ def json_records_scan(spark: SparkSession, folder: str, schema: T.StructType = R
            .withColumn("path", _relative_path(F.col("_metadata.file_path"), folder)))
     # Materialise once: Spark does not allow a query that reads only the
     # corrupt-record column straight from the files.
-    raw = raw.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else raw.cache()
+    raw = persist_result(raw)
     good = raw.where(F.col(CORRUPT).isNull()).select(
         "path", *[f.name for f in schema.fields])
     bad = raw.where(F.col(CORRUPT).isNotNull()).select(

@@ -50,6 +50,40 @@ def score_groups(df: DataFrame, group_cols: list[str], label: str,
                  F.sum(F.when(F.col(label) == 0, w).otherwise(zero)).alias("_q")))
 
 
+def score_buckets(df: DataFrame, group_cols: list[str], label: str, score: str,
+                  buckets: int = DEFAULT_SCORE_BUCKETS, accuracy: int = 10000,
+                  weight: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Distinct scores cut into per-group quantile buckets, with each bucket's start.
+
+    Returns (points: group, ``_s``, ``_p``, ``_q``, bucket ``_k``;
+    starts: group, ``_k``, positives ``_p0`` and negatives ``_q0`` in all
+    higher buckets, bucket totals ``_bp``/``_bq`` and group totals
+    ``_tot_p``/``_tot_q``).  Higher ``_k`` holds higher scores; equal scores
+    share a bucket.  ``starts`` has at most groups x buckets rows.
+    """
+    g = list(group_cols)
+    points = score_groups(df, g, label, score, weight)
+    n_bounds = buckets - 1
+    probs = [(i + 1) / buckets for i in range(n_bounds)]
+    bounds = points.groupBy(*g).agg(
+        F.percentile_approx("_s", probs, accuracy).alias("_bounds"))
+    bucketed = points.join(bounds, g) \
+        .withColumn("_k", _count_below(F.col("_bounds"), F.col("_s"), 0, n_bounds)) \
+        .drop("_bounds")
+    totals = bucketed.groupBy(*g, "_k").agg(F.sum("_p").alias("_bp"),
+                                            F.sum("_q").alias("_bq"))
+    higher = Window.partitionBy(*g).orderBy(F.col("_k").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*g)
+    starts = totals.select(
+        *g, "_k", "_bp", "_bq",
+        F.coalesce(F.sum("_bp").over(higher), F.lit(0)).alias("_p0"),
+        F.coalesce(F.sum("_bq").over(higher), F.lit(0)).alias("_q0"),
+        F.sum("_bp").over(whole).alias("_tot_p"),
+        F.sum("_bq").over(whole).alias("_tot_q"))
+    return bucketed, starts
+
+
 def rank_areas(df: DataFrame, group_cols: list[str], label: str = "label",
                score: str = "score", buckets: int = DEFAULT_SCORE_BUCKETS,
                accuracy: int = 10000, weight: str | None = None) -> DataFrame:
@@ -71,25 +105,8 @@ def rank_areas(df: DataFrame, group_cols: list[str], label: str = "label",
         return rank_areas(df.withColumn("_all", F.lit(0)), ["_all"], label, score,
                           buckets, accuracy, weight).drop("_all")
     g = list(group_cols)
-    points = score_groups(df, g, label, score, weight)
-    n_bounds = buckets - 1
-    probs = [(i + 1) / buckets for i in range(n_bounds)]
-    bounds = points.groupBy(*g).agg(
-        F.percentile_approx("_s", probs, accuracy).alias("_bounds"))
-    bucketed = points.join(bounds, g) \
-        .withColumn("_k", _count_below(F.col("_bounds"), F.col("_s"), 0, n_bounds)) \
-        .drop("_bounds")
-    totals = bucketed.groupBy(*g, "_k").agg(F.sum("_p").alias("_bp"),
-                                            F.sum("_q").alias("_bq"))
-    higher = Window.partitionBy(*g).orderBy(F.col("_k").desc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*g)
-    starts = totals.select(
-        *g, "_k",
-        F.coalesce(F.sum("_bp").over(higher), F.lit(0)).alias("_p0"),
-        F.coalesce(F.sum("_bq").over(higher), F.lit(0)).alias("_q0"),
-        F.sum("_bp").over(whole).alias("_tot_p"),
-        F.sum("_bq").over(whole).alias("_tot_q"))
+    bucketed, starts = score_buckets(df, g, label, score, buckets, accuracy, weight)
+    starts = starts.drop("_bp", "_bq")
     running = Window.partitionBy(*g, "_k").orderBy(F.col("_s").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     within = bucketed.select(*g, "_k", "_p", "_q",
@@ -118,6 +135,30 @@ def rank_areas(df: DataFrame, group_cols: list[str], label: str = "label",
         F.when(P > 0, F.col("_ap") / P).alias("average_precision"))
 
 
+def roc_curve_points(df: DataFrame, group_cols: list[str], label: str = "label",
+                     score: str = "score", buckets: int = DEFAULT_SCORE_BUCKETS,
+                     weight: str | None = None) -> DataFrame:
+    """A down-sampled ROC curve per group: one point per score bucket, plus the origin.
+
+    Each point is exact for its threshold: ``threshold`` is the lowest score
+    of its bucket, and ``tpr``/``fpr`` are the shares of positives/negatives
+    scoring at or above it.  Buckets hold about equal numbers of distinct
+    scores, so a group yields at most ``buckets + 1`` points.
+    """
+    g = list(group_cols)
+    bucketed, starts = score_buckets(df, g, label, score, buckets, weight=weight)
+    lowest = bucketed.groupBy(*g, "_k").agg(F.min("_s").alias("threshold"))
+    P = F.col("_tot_p").cast("double")
+    N = F.col("_tot_q").cast("double")
+    points = starts.join(lowest, g + ["_k"]).select(
+        *g, "threshold",
+        ((F.col("_p0") + F.col("_bp")) / P).alias("tpr"),
+        ((F.col("_q0") + F.col("_bq")) / N).alias("fpr"))
+    origin = starts.groupBy(*g).agg(F.lit(None).cast("double").alias("threshold"),
+                                    F.lit(0.0).alias("tpr"), F.lit(0.0).alias("fpr"))
+    return points.unionByName(origin).where(F.col("tpr").isNotNull() & F.col("fpr").isNotNull())
+
+
 def confusion_counts(df: DataFrame, group_cols: list[str], label: str = "label",
                      prediction: str = "prediction", weight: str | None = None) -> DataFrame:
     """Long-form counts: one row per non-empty (group, y, yhat) cell.

@@ -336,3 +336,15 @@ SELECT score_run, model, least(floor(probability * 10), 9)::INTEGER AS bin,
        count(*)::BIGINT AS n, avg(probability) AS mean_probability,
        avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS positive_rate
 FROM stored GROUP BY ALL"""
+
+
+def roc_curve_points(spark: SparkSession, tables_dir: str, points: int = 128) -> DataFrame:
+    """A down-sampled ROC curve of raw_margin per scoring run and model, for plotting.
+
+    At most ``points`` + 1 points per (score_run, model): the origin (null
+    threshold) and, per bucket of about equal numbers of distinct scores, the
+    true and false positive rates of predicting 1 at or above the bucket's
+    lowest score.  Every point is exact for its threshold.
+    """
+    counted = counted_predictions(spark, tables_dir)
+    return M.roc_curve_points(counted, GROUP, "label", "raw_margin", points, weight="_w")

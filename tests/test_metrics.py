@@ -145,3 +145,24 @@ def test_evaluate_nests_sorted_cells(spark):
     assert cells == sorted(cells)
     assert sum(c[2] for c in cells) == len(rows)
     assert list(itertools.chain(*[[c[0], c[1]] for c in cells]))[:2] == [0, 0]
+
+
+@pytest.mark.parametrize("buckets", [3, 16])
+def test_roc_curve_points_are_exact_at_their_thresholds(spark, buckets):
+    rng = random.Random(3)
+    rows = [(rng.randint(0, 1), round(rng.gauss(0, 1), 1)) for _ in range(300)]
+    points = M.roc_curve_points(frame(spark, rows), ["g"], "label", "score", buckets).collect()
+    P = sum(1 for y, _ in rows if y == 1)
+    N = len(rows) - P
+    assert len(points) <= buckets + 1
+    origin = [p for p in points if p["threshold"] is None]
+    assert len(origin) == 1 and origin[0]["tpr"] == 0.0 and origin[0]["fpr"] == 0.0
+    for p in points:
+        if p["threshold"] is None:
+            continue
+        tpr = sum(1 for y, s in rows if y == 1 and s >= p["threshold"]) / P
+        fpr = sum(1 for y, s in rows if y == 0 and s >= p["threshold"]) / N
+        assert p["tpr"] == pytest.approx(tpr, abs=1e-12)
+        assert p["fpr"] == pytest.approx(fpr, abs=1e-12)
+    lowest = min(p["threshold"] for p in points if p["threshold"] is not None)
+    assert lowest == min(s for _, s in rows)

@@ -200,13 +200,16 @@ def split_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _all_partitions(spark: SparkSession, sizes: DataFrame, num_partitions: int,
-                    by: list[str] | None = None) -> DataFrame:
+                    splits: list[str] | None = None) -> DataFrame:
+    """Zero-filled sizes for every partition id (and every split, when given)."""
     ids = spark.range(num_partitions).select(F.col("id").cast("int").alias("partition_id"))
-    if by:
-        keys = sizes.select(*by).distinct()
-        ids = keys.crossJoin(ids)
-    return ids.join(sizes, (by or []) + ["partition_id"], "left").select(
-        *(by or []), "partition_id", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
+    keys = ["partition_id"]
+    if splits:
+        ids = ids.select(F.explode(F.array(*[F.lit(s) for s in splits])).alias("split"),
+                         "partition_id")
+        keys = ["split", "partition_id"]
+    return ids.join(sizes, keys, "left").select(
+        *keys, F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
 def repartition_by_key(spark: SparkSession, tables_dir: str, key: str = "run_number",
@@ -230,12 +233,7 @@ def balance_and_cache(spark: SparkSession, tables_dir: str,
     with layout.balanced_cache(train, test, num_partitions=num_partitions) as (tr, te):
         sizes = (layout.partition_sizes(tr).withColumn("split", F.lit("train"))
                  .unionByName(layout.partition_sizes(te).withColumn("split", F.lit("test"))))
-        splits = spark.createDataFrame([("train",), ("test",)], "split string")
-        ids = splits.crossJoin(spark.range(num_partitions).select(
-            F.col("id").cast("int").alias("partition_id")))
-        result = ids.join(sizes, ["split", "partition_id"], "left").select(
-            "split", "partition_id", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
-        return persist_result(result)
+        return persist_result(_all_partitions(spark, sizes, num_partitions, ["train", "test"]))
 
 
 # ---------------------------------------------------------------------------
@@ -283,7 +281,7 @@ SCALE_FEATURES_SQL = "WITH" + _SCALE_CTE + """
 SELECT s.event_id, s.split, [""" + ", ".join(
     f"CASE WHEN sd.{c} = 0 THEN 0.0 ELSE s.{c} / sd.{c} END" for c in FEATURES) + """]::DOUBLE[]
   AS scaled
-FROM split s CROSS JOIN sd"""
+FROM split s JOIN sd ON true"""
 
 FEATURE_SCALE_STATS_SQL = "WITH" + CLEAN_CTE + f""",
 train AS (SELECT * FROM clean WHERE {_draw_sql('split')} < 0.8)
@@ -340,7 +338,7 @@ cnt AS (SELECT label, count(*)::BIGINT AS n_c FROM pool GROUP BY label),
 tot AS (SELECT sum(n_c)::BIGINT AS n, ceil(sum(n_c) * 0.2)::BIGINT AS t FROM cnt),
 share AS (SELECT c.label, (tot.t * c.n_c) // tot.n AS fl, (tot.t * c.n_c) % tot.n AS rem,
                  tot.t - sum((tot.t * c.n_c) // tot.n) OVER () AS leftover
-          FROM cnt c CROSS JOIN tot),
+          FROM cnt c JOIN tot ON true),
 quota AS (SELECT label, fl + CASE WHEN row_number() OVER (ORDER BY rem DESC, label) <= leftover
                                  THEN 1 ELSE 0 END AS q FROM share),
 inclass AS (SELECT p.event_id, p.label,

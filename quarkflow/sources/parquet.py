@@ -17,10 +17,12 @@ def parquet_write_partitioned(df: DataFrame, path: str, by: str = "label",
 
     Rows are first range-distributed on (``by``, row hash): each writing task
     then holds one or two label values, so every label is spread over many
-    files without one task per label.  Null values go to the default
-    partition directory.
+    files without one task per label, and file sizes stay even however the
+    input files were sized.  The partition count defaults to the session's
+    ``spark.sql.shuffle.partitions``, which is sized to the data.  Null
+    values go to the default partition directory.
     """
-    parts = num_partitions or df.sparkSession.sparkContext.defaultParallelism
+    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = repartition_by_key(df, by, parts)
     (spread.write.mode("overwrite")
      .option("compression", compression)

@@ -115,10 +115,11 @@ def rank_areas(df: DataFrame, group_cols: list[str], label: str = "label",
     steps = (within.join(starts, g + ["_k"])
              .withColumn("_cp", (F.col("_p0") + F.col("_rp")).cast("double"))
              .withColumn("_cq", (F.col("_q0") + F.col("_rq")).cast("double")))
-    prec = F.col("_cp") / (F.col("_cp") + F.col("_cq"))
+    prec = F.try_divide(F.col("_cp"), F.col("_cp") + F.col("_cq"))
     prev_cp = F.col("_cp") - F.col("_p")
     prev_cq = F.col("_cq") - F.col("_q")
-    prev_prec = F.when(prev_cp + prev_cq > 0, prev_cp / (prev_cp + prev_cq)).otherwise(prec)
+    prev_prec = F.when(prev_cp + prev_cq > 0,
+                       F.try_divide(prev_cp, prev_cp + prev_cq)).otherwise(prec)
     sums = steps.groupBy(*g).agg(
         F.first("_tot_p").alias("positives"),
         F.first("_tot_q").alias("negatives"),
@@ -152,8 +153,8 @@ def roc_curve_points(df: DataFrame, group_cols: list[str], label: str = "label",
     N = F.col("_tot_q").cast("double")
     points = starts.join(lowest, g + ["_k"]).select(
         *g, "threshold",
-        ((F.col("_p0") + F.col("_bp")) / P).alias("tpr"),
-        ((F.col("_q0") + F.col("_bq")) / N).alias("fpr"))
+        F.try_divide(F.col("_p0") + F.col("_bp"), P).alias("tpr"),
+        F.try_divide(F.col("_q0") + F.col("_bq"), N).alias("fpr"))
     origin = starts.groupBy(*g).agg(F.lit(None).cast("double").alias("threshold"),
                                     F.lit(0.0).alias("tpr"), F.lit(0.0).alias("fpr"))
     return points.unionByName(origin).where(F.col("tpr").isNotNull() & F.col("fpr").isNotNull())

@@ -166,3 +166,10 @@ def test_roc_curve_points_are_exact_at_their_thresholds(spark, buckets):
         assert p["fpr"] == pytest.approx(fpr, abs=1e-12)
     lowest = min(p["threshold"] for p in points if p["threshold"] is not None)
     assert lowest == min(s for _, s in rows)
+
+
+def test_one_class_group_gives_curve_without_failing(spark):
+    only_pos = frame(spark, [(1, 0.3), (1, 0.7), (1, 0.7)])
+    points = M.roc_curve_points(only_pos, ["g"], "label", "score", 4).collect()
+    assert [p for p in points if p["threshold"] is None]
+    assert all(p["fpr"] in (None, 0.0) for p in points)

@@ -9,14 +9,26 @@ rows in another order or split, gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarkflow.operators.cleaning import latest_versions
-
 BUCKET = "_bucket"
 
 
+def _latest_by_bucket(rows: DataFrame, key: str, version: str) -> DataFrame:
+    """Highest version per key, with rows grouped by bucket in one shuffle.
+
+    Hash-partitioning by bucket also clusters every key (a key lives in one
+    bucket), so the window needs no second exchange and each writing task
+    holds whole buckets.
+    """
+    newest = Window.partitionBy(BUCKET, key).orderBy(F.col(version).desc())
+    return (rows.repartition(BUCKET)
+            .withColumn("_newest", F.row_number().over(newest))
+            .where(F.col("_newest") == 1)
+            .drop("_newest"))
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -40,16 +52,17 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target: str, key: str,
     """
     incoming = batch.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
     if not _exists(spark, f"{target}/_SUCCESS"):
-        merged = latest_versions(incoming, key, version)
-        (merged.repartition(BUCKET).write.mode("overwrite")
-         .partitionBy(BUCKET).parquet(target))
+        merged = _latest_by_bucket(incoming, key, version)
+        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(target)
         return
     touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
     stored = spark.read.parquet(target).where(F.col(BUCKET).isin(touched))
-    merged = latest_versions(stored.unionByName(incoming.select(*stored.columns)), key, version)
+    merged = _latest_by_bucket(stored.unionByName(incoming.select(*stored.columns)),
+                               key, version)
     staging = f"{target}/_staging"
-    merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    (spark.read.parquet(staging).repartition(BUCKET).write.mode("overwrite")
+    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    # Staged files each belong to one bucket, so the copy needs no shuffle.
+    (spark.read.parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(target))
     _remove(spark, staging)

@@ -15,6 +15,7 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarkflow.functions.draws import SAMPLE, keyed_uniform
 from quarkflow.operators import layout
 from quarkflow.operators import metrics as M
 from quarkflow.operators.features import (
@@ -24,8 +25,8 @@ from quarkflow.operators.features import (
     scale_features,
 )
 from quarkflow.operators.models import model_pipeline, score, tree_memory_budget
-from quarkflow.operators.sampling import sample_exact_n, stratified_split
-from quarkflow.plans.events import SAMPLE_FRACTION, clean
+from quarkflow.operators.sampling import sample_exact_n, stratified_split, train_test
+from quarkflow.plans.events import SAMPLE_FRACTION, TRAIN_FRACTION, clean, sampled
 from quarkflow.plans.records import summary_rows
 from quarkflow.plans.training import MODELS, fit_models, split_rows
 from quarkflow.schema import EVENT_KEY, FEATURES, LABEL
@@ -85,9 +86,16 @@ def training_sweep(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     rid = run_id or new_run_id()
     settings = read_table(spark, tables_dir, "sweep_settings").orderBy("setting_id").collect()
     master = spark.sparkContext.master
+    # Clean rows of the largest sample, built once; a smaller keyed sample is
+    # a subset of a larger one, so each setting only filters it.
+    largest = max(float(s["sample_fraction"]) for s in settings)
+    pool = persist_result(sampled(spark, tables_dir, largest)
+                          .select(EVENT_KEY, LABEL, *FEATURES)
+                          .withColumn("_u", keyed_uniform(EVENT_KEY, SAMPLE)))
     results = []
     for s in settings:
-        train, test = split_rows(spark, tables_dir, float(s["sample_fraction"]))
+        rows = pool.where(F.col("_u") < float(s["sample_fraction"])).drop("_u")
+        train, test = train_test(rows, EVENT_KEY, TRAIN_FRACTION)
         with layout.balanced_cache(train, test,
                                    num_partitions=int(s["shuffle_partitions"])) as (tr, te):
             pipeline = fit_pipeline_gbt()

@@ -173,3 +173,13 @@ def test_one_class_group_gives_curve_without_failing(spark):
     points = M.roc_curve_points(only_pos, ["g"], "label", "score", 4).collect()
     assert [p for p in points if p["threshold"] is None]
     assert all(p["fpr"] in (None, 0.0) for p in points)
+
+
+def test_tie_fixture_with_a_strict_threshold(spark):
+    df = spark.createDataFrame(
+        [("m", float(y), 1.0 if s > 0.5 else 0.0) for y, s in TIES],
+        "model string, label double, prediction double")
+    row = M.with_f1(M.confusion_cells(df, ["model"])).first()
+    assert (row["tn"], row["fp"], row["fn"], row["tp"]) == (5, 1, 2, 3)
+    assert row["f1_weighted"] == pytest.approx(0.722611, abs=1e-6)
+    assert row["f1_class1"] == pytest.approx(0.666667, abs=1e-6)

@@ -135,3 +135,16 @@ def test_cross_validation_scores_each_fold_once(spark, planted):
     sizes = {r["fold"]: r["n_validation"] for r in result}
     assert sum(sizes.values()) == train.count()
     assert all(r["auc_roc"] > 0.6 for r in result)
+
+
+def test_trees_beat_linear_models_on_an_interaction(spark, planted):
+    train, test = planted
+
+    def area(name, **params):
+        model = model_pipeline(name, COLS, "label", **params).fit(train)
+        scored = score(model, test, ["label"]).withColumn("g", F.lit(1))
+        return M.rank_areas(scored, ["g"], "label", "raw_margin").first()["auc_roc"]
+
+    linear = area("logreg")
+    assert area("random_forest", numTrees=30, maxDepth=5) > linear
+    assert area("gbt", maxIter=15, maxDepth=3) > linear

@@ -1,0 +1 @@
+"""Column expressions: keyed draws, label casts, score extraction, thresholds and F1."""

@@ -1,0 +1,2 @@
+"""DataFrame operators: cleaning, sampling, ranking, layout, metrics, features, models,
+grid search and keyed upserts."""

@@ -1,0 +1,2 @@
+"""Structured Streaming jobs: CSV file ingest, event scoring, per-run class counts and
+running confusion counts."""

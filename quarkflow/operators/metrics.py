@@ -9,6 +9,10 @@ group would put one model's rows in a single task, so the distinct scores of
 each group are cut into score-quantile buckets: bucket totals give each bucket
 its starting sums (a table of groups x buckets rows), and the running sums
 are then taken inside each bucket in parallel.
+
+Metrics also accept a ``weight`` column, so several of them can share one
+pre-counted table of (group, score, label, prediction, rows) instead of each
+re-reading and re-de-duplicating the scored rows.
 """
 
 from __future__ import annotations
@@ -18,7 +22,8 @@ from pyspark.sql import functions as F
 
 from quarkflow.functions import f1 as f1fn
 
-# Score buckets per group for the rank areas (a power of two minus one bounds).
+# Score buckets per group for the rank areas: a power of two keeps the binary
+# search over the 127 bucket bounds balanced.
 DEFAULT_SCORE_BUCKETS = 128
 
 
@@ -99,7 +104,8 @@ def rank_areas(df: DataFrame, group_cols: list[str], label: str = "label",
     * ``average_precision = sum (p / P) * prec`` (step area)
 
     Returns the group columns, ``positives`` (P), ``negatives`` (N) and the
-    three unnormalised-safe areas (null when their denominator is zero).
+    three areas, each null when its denominator is zero.  With ``weight``,
+    each input row stands for that many rows.
     """
     if not group_cols:
         return rank_areas(df.withColumn("_all", F.lit(0)), ["_all"], label, score,

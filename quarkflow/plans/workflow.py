@@ -33,7 +33,7 @@ from quarkflow.schema import EVENT_KEY, FEATURES, LABEL
 from quarkflow.session import new_run_id, persist_result, scratch_dir
 from quarkflow.sources.csv import csv_report_write
 from quarkflow.sources.models import save_model
-from quarkflow.sources.records import json_records_write, json_store_scan
+from quarkflow.sources.records import json_records_write, json_store_scan, records_frame
 from quarkflow.tables import read_table
 
 
@@ -108,8 +108,8 @@ def training_sweep(spark: SparkSession, tables_dir: str, out_dir: str | None = N
             eval_seconds = time.perf_counter() - start
         results.append((s["setting_id"], s["experiment"], s["cores"], s["shuffle_partitions"],
                         float(s["sample_fraction"]), master, fit_seconds, eval_seconds, auc))
-    report = spark.createDataFrame(
-        results, "setting_id int, experiment string, cores int, shuffle_partitions int, "
+    report = records_frame(
+        spark, results, "setting_id int, experiment string, cores int, shuffle_partitions int, "
                  "sample_fraction double, master string, fit_seconds double, "
                  "eval_seconds double, auc_roc double")
     csv_report_write(report.withColumn("run_id", F.lit(rid)), f"{out}/sweep_{rid}")
@@ -177,8 +177,8 @@ def baseline_models(spark: SparkSession, tables_dir: str, n: int = 300000,
                 M.matrix_text().alias("confusion_matrix")).first()
             results.append((rid, name, n_rows, seconds, row["auc_roc"], row["auc_pr"],
                             row["f1"], row["confusion_matrix"]))
-    report = spark.createDataFrame(
-        results, "run_id string, model string, n_rows bigint, train_seconds double, "
+    report = records_frame(
+        spark, results, "run_id string, model string, n_rows bigint, train_seconds double, "
                  "auc_roc double, auc_pr double, f1 double, confusion_matrix string")
     csv_report_write(report, f"{out}/baseline_{rid}")
     return report

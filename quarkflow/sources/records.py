@@ -100,3 +100,13 @@ def json_store_scan(spark: SparkSession, store: str,
                     schema: T.StructType = RUN_RECORD) -> DataFrame:
     """Read a record store written by ``json_records_write``, partition values as strings."""
     return spark.read.schema(schema).json(store).select(*[f.name for f in schema.fields])
+
+
+def records_frame(spark: SparkSession, records: list[tuple | dict],
+                  schema: T.StructType | str) -> DataFrame:
+    """A table of small result records (one per model, setting or run) under a declared schema.
+
+    For reports assembled on the driver from a handful of timed runs; row
+    data never passes through here.
+    """
+    return spark.createDataFrame(records, schema)

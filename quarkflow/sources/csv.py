@@ -33,12 +33,15 @@ def csv_report_write(df: DataFrame, path: str) -> None:
 
     Quotes inside a field are doubled (not backslash-escaped), so standard
     CSV readers read the file back unchanged.  The row order of ``df`` is
-    kept.  Reports are small, so a single writing task is fine.
+    kept, and so are leading and trailing spaces inside text fields.  Reports
+    are small, so a single writing task is fine.
     """
     (df.coalesce(1).write.mode("overwrite")
      .option("header", True)
      .option("quote", '"')
      .option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
@@ -49,4 +52,6 @@ def csv_report_scan(spark: SparkSession, path: str, schema: T.StructType) -> Dat
             .option("quote", '"')
             .option("escape", '"')
             .option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(path))

@@ -89,7 +89,7 @@ def write_records(folder):
     with open(os.path.join(folder, "exp", "old.json.bak"), "w") as fh:
         json.dump({"model": "old"}, fh)
     with open(os.path.join(folder, "svm.json"), "w") as fh:
-        json.dump({"model": "linear_svm", "run_id": "x, \"y\"", "f1": 0.5}, fh, indent=4)
+        json.dump({"model": " Linear_SVM ", "run_id": "x, \"y\"", "f1": 0.5}, fh, indent=4)
 
 
 def test_json_records_scan(spark, scratch):
@@ -126,6 +126,7 @@ def test_summary_report_round_trips_through_a_standard_reader(spark, scratch):
         lines = list(csv.reader(fh))
     assert lines[0] == [f.name for f in SUMMARY_SCHEMA.fields]
     assert lines[3][5] == 'x, "y"'
+    assert lines[3][4] == " Linear_SVM "
     back = csv_io.csv_report_scan(spark, report, SUMMARY_SCHEMA).collect()
     assert [tuple(r) for r in back] == [tuple(r) for r in summary]
 

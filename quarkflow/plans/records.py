@@ -112,13 +112,15 @@ def summarize_run_records(spark: SparkSession, metrics_dir: str,
                           report_path: str | None = None) -> DataFrame:
     """Flatten every ``*.json`` metrics file of a folder into one sorted summary.
 
-    Unparsable files give no row (they are returned apart by
-    ``json_records_scan``); copies are kept.  The summary is also written as
-    one CSV report with a header.
+    Copies are kept.  The summary is written as one CSV report with a header;
+    files that are not one valid JSON object give no row and are listed apart
+    in a second report, ``<report_path>_unparsable``.
     """
-    records, _bad = rec_io.json_records_scan(spark, metrics_dir)
+    records, bad = rec_io.json_records_scan(spark, metrics_dir)
     summary = summary_rows(records).orderBy(*[F.col(c).asc_nulls_first() for c in SUMMARY_ORDER])
-    csv_io.csv_report_write(summary, report_path or scratch_dir(spark, "summary"))
+    target = report_path or scratch_dir(spark, "summary")
+    csv_io.csv_report_write(summary, target)
+    csv_io.csv_report_write(bad.select("path").orderBy("path"), f"{target}_unparsable")
     return summary
 
 

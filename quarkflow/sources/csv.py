@@ -45,7 +45,7 @@ def csv_report_write(df: DataFrame, path: str) -> None:
      .csv(path))
 
 
-def csv_report_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def csv_report_scan(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a report written by ``csv_report_write`` under its column types."""
     return (spark.read.schema(schema)
             .option("header", True)

@@ -129,6 +129,8 @@ def test_summary_report_round_trips_through_a_standard_reader(spark, scratch):
     assert lines[3][4] == " Linear_SVM "
     back = csv_io.csv_report_scan(spark, report, SUMMARY_SCHEMA).collect()
     assert [tuple(r) for r in back] == [tuple(r) for r in summary]
+    unparsable = csv_io.csv_report_scan(spark, report + "_unparsable", "path string").collect()
+    assert [r["path"] for r in unparsable] == ["exp/logreg_x.json"]
 
 
 def test_record_store_overwrites_only_written_partitions(spark, scratch):

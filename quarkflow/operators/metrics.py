@@ -89,6 +89,63 @@ def score_buckets(df: DataFrame, group_cols: list[str], label: str, score: str,
     return bucketed, starts
 
 
+def running_counts(df: DataFrame, group_cols: list[str], label: str, score: str,
+                   buckets: int = DEFAULT_SCORE_BUCKETS, accuracy: int = 10000,
+                   weight: str | None = None) -> DataFrame:
+    """Per (group, distinct score), highest first: counts and running counts.
+
+    Columns: group, ``_s``, ``_p``/``_q`` (positives/negatives at the score),
+    ``_cp``/``_cq`` (running sums through the score, as doubles) and
+    ``_tot_p``/``_tot_q`` (group totals).  Running sums are taken inside
+    score buckets and offset by the bucket's start, so no task sees a whole
+    group.
+    """
+    g = list(group_cols)
+    bucketed, starts = score_buckets(df, g, label, score, buckets, accuracy, weight)
+    starts = starts.drop("_bp", "_bq")
+    running = Window.partitionBy(*g, "_k").orderBy(F.col("_s").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    within = bucketed.select(*g, "_k", "_s", "_p", "_q",
+                             F.sum("_p").over(running).alias("_rp"),
+                             F.sum("_q").over(running).alias("_rq"))
+    return (within.join(starts, g + ["_k"])
+            .select(*g, "_s", "_p", "_q",
+                    (F.col("_p0") + F.col("_rp")).cast("double").alias("_cp"),
+                    (F.col("_q0") + F.col("_rq")).cast("double").alias("_cq"),
+                    "_tot_p", "_tot_q"))
+
+
+def lift_by_decile(df: DataFrame, group_cols: list[str], label: str = "label",
+                   score: str = "score", deciles: int = 10,
+                   weight: str | None = None) -> DataFrame:
+    """Rows, positives and lift per score decile, highest scores first.
+
+    A score's decile is ``floor(deciles * rows scoring strictly higher / n)``,
+    so tied scores share a decile and deciles hold about ``n / deciles`` rows.
+    ``lift`` is the decile's positive share over the group's; ``capture`` is
+    the share of all positives found in this and the higher deciles.
+    """
+    g = list(group_cols)
+    steps = running_counts(df, g, label, score, weight=weight)
+    n = F.col("_tot_p") + F.col("_tot_q")
+    above = F.col("_cp") + F.col("_cq") - F.col("_p") - F.col("_q")
+    decile = F.least(F.floor(F.try_divide(F.lit(deciles) * above, n)),
+                     F.lit(deciles - 1)).cast("int")
+    per = steps.groupBy(*g, decile.alias("decile")).agg(
+        F.sum(F.col("_p") + F.col("_q")).alias("n"), F.sum("_p").alias("positives"),
+        F.first("_tot_p").alias("_tot_p"), F.first("_tot_q").alias("_tot_q"))
+    upto = Window.partitionBy(*g).orderBy("decile").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    rate = F.try_divide(F.col("positives").cast("double"), F.col("n"))
+    base = F.try_divide(F.col("_tot_p").cast("double"), F.col("_tot_p") + F.col("_tot_q"))
+    return per.select(
+        *g, "decile", F.col("n").cast("long").alias("n"),
+        F.col("positives").cast("long").alias("positives"),
+        rate.alias("positive_rate"), F.try_divide(rate, base).alias("lift"),
+        F.try_divide(F.sum("positives").over(upto).cast("double"), F.col("_tot_p"))
+        .alias("capture"))
+
+
 def rank_areas(df: DataFrame, group_cols: list[str], label: str = "label",
                score: str = "score", buckets: int = DEFAULT_SCORE_BUCKETS,
                accuracy: int = 10000, weight: str | None = None) -> DataFrame:
@@ -111,16 +168,7 @@ def rank_areas(df: DataFrame, group_cols: list[str], label: str = "label",
         return rank_areas(df.withColumn("_all", F.lit(0)), ["_all"], label, score,
                           buckets, accuracy, weight).drop("_all")
     g = list(group_cols)
-    bucketed, starts = score_buckets(df, g, label, score, buckets, accuracy, weight)
-    starts = starts.drop("_bp", "_bq")
-    running = Window.partitionBy(*g, "_k").orderBy(F.col("_s").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    within = bucketed.select(*g, "_k", "_p", "_q",
-                             F.sum("_p").over(running).alias("_rp"),
-                             F.sum("_q").over(running).alias("_rq"))
-    steps = (within.join(starts, g + ["_k"])
-             .withColumn("_cp", (F.col("_p0") + F.col("_rp")).cast("double"))
-             .withColumn("_cq", (F.col("_q0") + F.col("_rq")).cast("double")))
+    steps = running_counts(df, g, label, score, buckets, accuracy, weight)
     prec = F.try_divide(F.col("_cp"), F.col("_cp") + F.col("_cq"))
     prev_cp = F.col("_cp") - F.col("_p")
     prev_cq = F.col("_cq") - F.col("_q")

@@ -348,3 +348,40 @@ def roc_curve_points(spark: SparkSession, tables_dir: str, points: int = 128) ->
     """
     counted = counted_predictions(spark, tables_dir)
     return M.roc_curve_points(counted, GROUP, "label", "raw_margin", points, weight="_w")
+
+
+def lift_by_decile(spark: SparkSession, tables_dir: str, deciles: int = 10) -> DataFrame:
+    """Per scoring run and model, what each raw_margin decile captures, best first.
+
+    Decile d holds the rows ranked in the d-th tenth by raw_margin (tied
+    scores share a decile).  Reports rows, positives, positive share, lift
+    over the model's base rate and cumulative capture of all positives, to
+    compare models at a fixed selection budget.
+    """
+    counted = counted_predictions(spark, tables_dir)
+    return M.lift_by_decile(counted, GROUP, "label", "raw_margin", deciles, weight="_w")
+
+
+LIFT_BY_DECILE_SQL = """
+WITH stored AS (SELECT DISTINCT * FROM event_scores WHERE label IS NOT NULL),
+pts AS (
+  SELECT score_run, model, raw_margin AS s,
+         count(*) FILTER (WHERE label = 1)::DOUBLE AS p,
+         count(*) FILTER (WHERE label = 0)::DOUBLE AS q
+  FROM stored GROUP BY score_run, model, raw_margin),
+run AS (
+  SELECT *, sum(p + q) OVER w - (p + q) AS above,
+         sum(p + q) OVER (PARTITION BY score_run, model) AS n_all,
+         sum(p) OVER (PARTITION BY score_run, model) AS p_all
+  FROM pts
+  WINDOW w AS (PARTITION BY score_run, model ORDER BY s DESC
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+dec AS (
+  SELECT score_run, model, least(floor(10 * above / n_all), 9)::INTEGER AS decile,
+         sum(p + q)::BIGINT AS n, sum(p)::BIGINT AS positives,
+         any_value(p_all) AS p_all, any_value(n_all) AS n_all
+  FROM run GROUP BY score_run, model, decile)
+SELECT score_run, model, decile, n, positives,
+       positives / n AS positive_rate, (positives / n) / (p_all / n_all) AS lift,
+       sum(positives) OVER (PARTITION BY score_run, model ORDER BY decile) / p_all AS capture
+FROM dec"""

@@ -146,6 +146,38 @@ def lift_by_decile(df: DataFrame, group_cols: list[str], label: str = "label",
         .alias("capture"))
 
 
+def efficiency_at_background(df: DataFrame, group_cols: list[str], label: str = "label",
+                             score: str = "score", targets: tuple[float, ...] = (0.01, 0.1),
+                             weight: str | None = None) -> DataFrame:
+    """True positive rate at fixed false positive rates, per group and target.
+
+    For each target rate f the threshold is the lowest score whose false
+    positive rate (negatives scoring at or above it, over all negatives) is
+    at most f; the reported ``tpr`` is the largest reachable at that rate.
+    With no such threshold ``tpr`` and ``fpr`` are 0 and ``threshold`` null;
+    a group without positives or negatives gives nulls.
+    """
+    g = list(group_cols)
+    steps = running_counts(df, g, label, score, weight=weight).select(
+        *g, "_s", "_tot_p", "_tot_q",
+        F.try_divide(F.col("_cp"), F.col("_tot_p")).alias("_tpr"),
+        F.try_divide(F.col("_cq"), F.col("_tot_q")).alias("_fpr"))
+    wanted = steps.withColumn("target_fpr", F.explode(F.array(*[F.lit(float(t))
+                                                                for t in targets])))
+    best = (wanted.where(F.col("_fpr") <= F.col("target_fpr"))
+            .groupBy(*g, "target_fpr")
+            .agg(F.min("_s").alias("threshold"), F.max("_tpr").alias("_best_tpr"),
+                 F.max("_fpr").alias("_best_fpr")))
+    totals = wanted.groupBy(*g, "target_fpr").agg(F.first("_tot_p").alias("_P"),
+                                                  F.first("_tot_q").alias("_N"))
+    defined = (F.col("_P") > 0) & (F.col("_N") > 0)
+    return totals.join(best, g + ["target_fpr"], "left").select(
+        *g, "target_fpr",
+        F.when(defined, F.coalesce("_best_tpr", F.lit(0.0))).alias("tpr"),
+        F.when(defined, F.coalesce("_best_fpr", F.lit(0.0))).alias("fpr"),
+        F.when(defined, F.col("threshold")).alias("threshold"))
+
+
 def rank_areas(df: DataFrame, group_cols: list[str], label: str = "label",
                score: str = "score", buckets: int = DEFAULT_SCORE_BUCKETS,
                accuracy: int = 10000, weight: str | None = None) -> DataFrame:

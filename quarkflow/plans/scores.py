@@ -385,3 +385,50 @@ SELECT score_run, model, decile, n, positives,
        positives / n AS positive_rate, (positives / n) / (p_all / n_all) AS lift,
        sum(positives) OVER (PARTITION BY score_run, model ORDER BY decile) / p_all AS capture
 FROM dec"""
+
+
+def signal_efficiency_at_background(spark: SparkSession, tables_dir: str,
+                                    targets: tuple[float, ...] = (0.01, 0.1)) -> DataFrame:
+    """Signal efficiency (true positive rate) of raw_margin at fixed background rates.
+
+    Per scoring run, model and target false positive rate: the lowest
+    raw_margin threshold whose false positive rate stays within the target,
+    and the true and false positive rates there.
+    """
+    counted = counted_predictions(spark, tables_dir)
+    return M.efficiency_at_background(counted, GROUP, "label", "raw_margin", targets,
+                                      weight="_w")
+
+
+SIGNAL_EFFICIENCY_AT_BACKGROUND_SQL = """
+WITH stored AS (SELECT DISTINCT * FROM event_scores WHERE label IS NOT NULL),
+pts AS (
+  SELECT score_run, model, raw_margin AS s,
+         count(*) FILTER (WHERE label = 1)::DOUBLE AS p,
+         count(*) FILTER (WHERE label = 0)::DOUBLE AS q
+  FROM stored GROUP BY score_run, model, raw_margin),
+run AS (
+  SELECT *, sum(p) OVER w AS cp, sum(q) OVER w AS cq,
+         sum(p) OVER (PARTITION BY score_run, model) AS tot_p,
+         sum(q) OVER (PARTITION BY score_run, model) AS tot_q
+  FROM pts
+  WINDOW w AS (PARTITION BY score_run, model ORDER BY s DESC
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+rates AS (
+  SELECT score_run, model, s, tot_p, tot_q,
+         CASE WHEN tot_p > 0 THEN cp / tot_p END AS tpr,
+         CASE WHEN tot_q > 0 THEN cq / tot_q END AS fpr
+  FROM run),
+grid AS (SELECT *, unnest([0.01, 0.1])::DOUBLE AS target_fpr FROM rates),
+best AS (
+  SELECT score_run, model, target_fpr, min(s) AS threshold, max(tpr) AS best_tpr,
+         max(fpr) AS best_fpr
+  FROM grid WHERE fpr <= target_fpr GROUP BY ALL),
+totals AS (
+  SELECT score_run, model, target_fpr, any_value(tot_p) AS tp, any_value(tot_q) AS tq
+  FROM grid GROUP BY ALL)
+SELECT t.score_run, t.model, t.target_fpr,
+       CASE WHEN t.tp > 0 AND t.tq > 0 THEN coalesce(b.best_tpr, 0.0) END AS tpr,
+       CASE WHEN t.tp > 0 AND t.tq > 0 THEN coalesce(b.best_fpr, 0.0) END AS fpr,
+       CASE WHEN t.tp > 0 AND t.tq > 0 THEN b.threshold END AS threshold
+FROM totals t LEFT JOIN best b USING (score_run, model, target_fpr)"""

@@ -27,7 +27,7 @@ CASES = [
     (records, "json_records_write"),
     (ingest, "parquet_write_partitioned"), (ingest, "parquet_scan"),
     (tuning, "param_grid"), (scores, "calibration_bins"), (events, "feature_drift_by_run"),
-    (scores, "lift_by_decile"),
+    (scores, "lift_by_decile"), (scores, "signal_efficiency_at_background"),
 ]
 
 

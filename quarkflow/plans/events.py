@@ -396,3 +396,44 @@ SELECT p.run_number, p.feature, p.n, p.run_mean, o.overall_mean, o.overall_stdde
        CASE WHEN o.overall_stddev > 0
             THEN (p.run_mean - o.overall_mean) / (o.overall_stddev / sqrt(p.n)) END AS z
 FROM per_run p JOIN overall o USING (feature)"""
+
+
+def run_quality_report(spark: SparkSession, tables_dir: str,
+                       late_after: str = "1 day") -> DataFrame:
+    """Per acquisition run: how dirty its delivered records are, to flag runs before training.
+
+    Over every delivered row: rows, distinct events, the share of rows that
+    repeat an (event, version) already delivered, the share of events that
+    were re-processed (a version above 1), the share of rows unusable for
+    training (bad label or a null/NaN feature), and the share of rows
+    ingested more than ``late_after`` after they were recorded.  One grouped
+    aggregation; a run holding many rows is combined map-side.
+    """
+    rows = events(spark, tables_dir)
+    late = F.col("ingested_at") > F.col("recorded_at") + F.expr(f"INTERVAL {late_after}")
+    per_run = rows.groupBy("run_number").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.countDistinct(EVENT_KEY).alias("n_events"),
+        F.countDistinct(EVENT_KEY, "reco_version").alias("_versions"),
+        F.countDistinct(F.when(F.col("reco_version") > 1, F.col(EVENT_KEY))).alias("_redone"),
+        F.count_if(~cleaning.is_valid()).alias("_invalid"),
+        F.count_if(late).alias("_late"))
+    n = F.col("n_rows").cast("double")
+    return per_run.select(
+        "run_number", "n_rows", "n_events",
+        ((F.col("n_rows") - F.col("_versions")) / n).alias("repeat_share"),
+        (F.col("_redone") / F.col("n_events").cast("double")).alias("reprocessed_share"),
+        (F.col("_invalid") / n).alias("invalid_share"),
+        (F.col("_late") / n).alias("late_share"))
+
+
+RUN_QUALITY_REPORT_SQL = f"""
+SELECT run_number, count(*)::BIGINT AS n_rows, count(DISTINCT event_id)::BIGINT AS n_events,
+       (count(*) - count(DISTINCT (event_id, reco_version)))::DOUBLE / count(*) AS repeat_share,
+       count(DISTINCT CASE WHEN reco_version > 1 THEN event_id END)::DOUBLE
+         / count(DISTINCT event_id) AS reprocessed_share,
+       count(*) FILTER (WHERE NOT (coalesce(label IN (0, 1), false) AND {_VALID_FEATURES}))::DOUBLE
+         / count(*) AS invalid_share,
+       count(*) FILTER (WHERE ingested_at > recorded_at + INTERVAL 1 DAY)::DOUBLE
+         / count(*) AS late_share
+FROM collision_events GROUP BY run_number"""

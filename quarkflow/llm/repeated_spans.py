@@ -29,8 +29,8 @@ from quarkflow.session import checkpoint_root
 GRAM = 24
 #: Window starts cut at a time; bounds the memory of a very long text.
 STRETCH = 1 << 18
-#: Bytes that one suffix array covers, unless a single gram has more.
-BLOCK = 1 << 20
+#: Bytes that one suffix array covers, unless a single gram has more; few enough to stay in a core's cache.
+BLOCK = 1 << 18
 _POSITION = np.uint64((1 << 20) - 1)
 
 
@@ -71,7 +71,7 @@ def suffix_order(data: bytes) -> np.ndarray:
     key = _words(data + bytes(8), ">")[:len(data)].astype(np.uint64)
     span = 8
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         ordered = key[order]
         rank = np.empty(len(data), np.uint64)
         rank[order] = np.cumsum(np.r_[1, ordered[1:] != ordered[:-1]])
@@ -88,17 +88,24 @@ def later_windows(runs: list[bytes], length: int) -> np.ndarray:
     data = end.join(runs) + end
     order = suffix_order(data)
     before = np.frombuffer(data, np.uint8)[order - 1]
-    # extending row source[j] of the transform to the left by its character gives row j
+    # extending row source[j] of the transform to the left by its character gives row j = extended[source[j]]
     source = np.argsort(before, kind="stable")
-    parted = np.r_[True, before[source[1:]] != before[source[:-1]]]  # rows with no prefix in common with the row above
-    whole = np.flatnonzero(~parted)
+    extended = np.empty_like(source)
+    extended[source] = np.arange(len(source))
+    new = np.flatnonzero(np.r_[True, before[source[1:]] != before[source[:-1]]])
+    parted = np.zeros(len(source), bool)  # from the row above, by a prefix in common that is short enough
+    parted[new] = True
+    follows = np.r_[False, np.diff(source) == 1] & ~parted  # parts one step after the row it extends
+    apart = np.flatnonzero(~follows & ~parted)
     for _ in range(1, length):
         seen = np.cumsum(parted)
-        new = seen[source[whole]] > seen[source[whole - 1]]
-        if not new.any():
+        now = seen[source[apart]] > seen[source[apart - 1]]
+        pushed = extended[new]
+        new = np.concatenate([apart[now], pushed[follows[pushed]]])
+        if not len(new):
             break
-        parted[whole[new]] = True
-        whole = whole[~new]
+        parted[new] = True
+        apart = apart[~now]
     sizes = np.array([len(r) for r in runs])
     inside = np.zeros(len(data) + 1, np.int64)  # windows must not reach into the next run
     offsets = np.cumsum(sizes + 1) - sizes - 1

@@ -63,8 +63,13 @@ def latest_versions(df: DataFrame, key: str = EVENT_KEY,
 
 def clean_events(df: DataFrame, key: str = EVENT_KEY, version: str = EVENT_VERSION,
                  label: str = LABEL, features: list[str] = FEATURES) -> DataFrame:
-    """Latest version of each event, kept only when it is valid for training."""
-    return latest_versions(df, key, version).where(is_valid(label, features))
+    """Latest version of each event, kept only when it is valid for training.
+
+    Validity is settled before the shuffle on the key, so a caller that drops
+    the features does not pay for moving them.
+    """
+    flagged = df.withColumn("_valid", is_valid(label, features))
+    return latest_versions(flagged, key, version).where("_valid").drop("_valid")
 
 
 def split_valid(df: DataFrame, label: str = LABEL,

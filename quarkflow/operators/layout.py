@@ -36,24 +36,21 @@ def partition_sizes(df: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def training_partitions(spark, rows: int, rows_per_partition: int = 1_000_000,
-                        min_rows_per_task: int = 4_000) -> int:
-    """A partition count for cached training rows.
-
-    Enough partitions that each holds at most ``rows_per_partition`` rows, and
-    at least one per task slot once every slot would get ``min_rows_per_task``
-    rows.  Small inputs stay in few partitions, where per-task overhead would
-    otherwise dominate iterative fits.
+def training_partitions(rows: int, rows_per_partition: int = 1_000_000,
+                        min_rows_per_task: int = 4_000, spread: int = 8) -> int:
+    """A partition count for cached training rows, from their number alone.
+
+    Each partition holds at most ``rows_per_partition`` rows.  Smaller inputs
+    take up to ``spread`` partitions of ``min_rows_per_task`` rows or more.
+    Forests depend on how rows are partitioned, so the cluster has no say.
     """
-    slots = spark.sparkContext.defaultParallelism
-    by_size = math.ceil(rows / rows_per_partition)
-    by_slots = min(slots, math.ceil(rows / min_rows_per_task))
-    return max(1, by_size, by_slots)
+    return max(1, math.ceil(rows / rows_per_partition), min(spread, math.ceil(rows / min_rows_per_task)))
 
 
 def balance(df: DataFrame, num_partitions: int) -> DataFrame:
-    """Round-robin the rows over ``num_partitions`` so every partition mixes both labels."""
-    return df.repartition(num_partitions)
+    """Spread the rows evenly by a hash of their values, in the same order wherever this runs."""
+    row = F.xxhash64(*df.columns)
+    return df.repartition(num_partitions, row).sortWithinPartitions(row)
 
 
 @contextlib.contextmanager
@@ -76,7 +73,7 @@ def balanced_cache(*frames: DataFrame, num_partitions: int | None = None,
             source = frame
             if parts is None:
                 staged = frame.persist(storage)
-                parts = training_partitions(frame.sparkSession, staged.count())
+                parts = training_partitions(staged.count())
                 source = staged
             spread = balance(source, parts).persist(storage)
             cached.append(spread)

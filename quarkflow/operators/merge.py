@@ -1,73 +1,28 @@
 """Keyed upsert of arriving records into a stored table, one row per key.
 
-The target is Parquet partitioned by a hash bucket of the key.  Merging a
-batch rewrites only the buckets the batch touches: their stored rows and the
-batch rows are reduced to the highest version per key, staged, and swapped
-in with a dynamic partition overwrite.  Re-merging a batch, or merging its
-rows in another order or split, gives the same table.
+A batch is appended as it comes, so its cost follows its own size and nothing
+stored is rewritten.  Reading keeps the highest version per key.  Merging a batch
+again, or its rows in another order or split, gives the same table.
+:func:`compact` writes the table anew without the versions that were replaced.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-BUCKET = "_bucket"
+from quarkflow.operators.cleaning import latest_versions
 
 
-def _latest_by_bucket(rows: DataFrame, key: str, version: str) -> DataFrame:
-    """Highest version per key, with rows grouped by bucket in one shuffle.
+def merge_batch(batch: DataFrame, target: str, key: str, version: str) -> None:
+    """Upsert ``batch`` into ``target``: a stored key is replaced only by a higher version."""
+    latest_versions(batch, key, version).write.mode("append").parquet(target)
 
-    Hash-partitioning by bucket also clusters every key (a key lives in one
-    bucket), so the window needs no second exchange and each writing task
-    holds whole buckets.
-    """
-    newest = Window.partitionBy(BUCKET, key).orderBy(F.col(version).desc())
-    return (rows.repartition(BUCKET)
-            .withColumn("_newest", F.row_number().over(newest))
-            .where(F.col("_newest") == 1)
-            .drop("_newest"))
 
+def read_merged(spark: SparkSession, target: str, key: str, version: str) -> DataFrame:
+    """The merged table: one row per key, its highest version."""
+    return latest_versions(spark.read.parquet(target), key, version)
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
 
-
-def _remove(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, target: str, key: str,
-                version: str, buckets: int = 64) -> None:
-    """Upsert ``batch`` into ``target``: a stored key is replaced only by a higher version.
-
-    Exact repeats collapse to one row.  Only the hash buckets holding the
-    batch's keys are read and rewritten.
-    """
-    incoming = batch.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
-    if not _exists(spark, f"{target}/_SUCCESS"):
-        merged = _latest_by_bucket(incoming, key, version)
-        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(target)
-        return
-    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-    stored = spark.read.parquet(target).where(F.col(BUCKET).isin(touched))
-    merged = _latest_by_bucket(stored.unionByName(incoming.select(*stored.columns)),
-                               key, version)
-    staging = f"{target}/_staging"
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    # Staged files each belong to one bucket, so the copy needs no shuffle.
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(target))
-    _remove(spark, staging)
-
-
-def read_merged(spark: SparkSession, target: str) -> DataFrame:
-    """The merged table without its bucket column."""
-    return spark.read.parquet(target).drop(BUCKET)
+def compact(spark: SparkSession, target: str, new_target: str, key: str, version: str) -> None:
+    """Write the merged table to ``new_target``, which must not exist yet."""
+    read_merged(spark, target, key, version).write.parquet(new_target)

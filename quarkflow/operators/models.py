@@ -44,43 +44,16 @@ DEFAULTS = {
 }
 
 
-def _memory_mb(text: str) -> int:
-    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-    text = text.strip().lower().rstrip("b")
-    if text and text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(int(text) / (1024 * 1024))
-
-
-def tree_memory_budget(spark=None, share: float = 0.25, floor: int = 16,
-                       ceiling: int = 1024) -> int:
-    """Per-task memory (MB) for tree-node statistics, from the executors' heap.
-
-    Trees split a group of nodes per pass over the data; a bigger group means
-    fewer passes and the same trees, but each concurrent task holds the
-    group's statistics.  The budget is ``share`` of one task's part of the
-    executor heap: the driver heap over the task slots in local mode.
-    """
-    from pyspark.sql import SparkSession
-    spark = spark or SparkSession.getActiveSession()
-    if spark is None:
-        return 256
-    sc = spark.sparkContext
-    if sc.master.startswith("local"):
-        heap_mb = sc._jvm.java.lang.Runtime.getRuntime().maxMemory() // (1024 * 1024)
-        slots = sc.defaultParallelism
-    else:
-        heap_mb = _memory_mb(spark.conf.get("spark.executor.memory", "1g"))
-        slots = int(spark.conf.get("spark.executor.cores", "1")) // \
-            max(1, int(spark.conf.get("spark.task.cpus", "1")))
-    return int(min(ceiling, max(floor, heap_mb * share / max(1, slots))))
+#: Memory (MB) per task for the statistics of tree nodes split together.  The grouping decides
+#: which features a node may use, so a value that followed the cluster would change the trees.
+TREE_MEMORY_MB = 32
 
 
 def classifier(model: str, label: str = "label", **params):
     """The unfitted classifier stage for ``model`` with defaults overridden by ``params``."""
     settings = dict(DEFAULTS[model])
     if model == "random_forest":
-        settings["maxMemoryInMB"] = tree_memory_budget()
+        settings["maxMemoryInMB"] = TREE_MEMORY_MB
     settings.update(params)
     if model == "logreg":
         return LogisticRegression(featuresCol=SCALED_VECTOR, labelCol=label, **settings)

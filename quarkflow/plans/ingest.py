@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarkflow.schema import FEATURES, LABEL, RAW_COLUMNS
 from quarkflow.session import scratch_dir
-from quarkflow.sources.csv import csv_scan_typed
+from quarkflow.sources.csv import csv_report_write, csv_scan_typed
 from quarkflow.sources.parquet import parquet_scan as read_stored
 from quarkflow.sources.parquet import parquet_write_partitioned as write_stored
 from quarkflow.sources.parquet import partition_report
@@ -29,12 +29,15 @@ def ingest_csv_to_parquet(spark: SparkSession, src: str, dst: str,
                           columns: list[str] = RAW_COLUMNS, label: str = LABEL) -> DataFrame:
     """Convert the CSV files under ``src`` into the stored table at ``dst``.
 
-    Returns the stored table's class balance, read back from ``dst``.  A
-    missing ``src`` is an error.
+    Returns the stored table's class balance, read back from ``dst``.  The
+    stored schema is reported as a CSV file in ``<dst>_schema``.  A missing
+    ``src`` is an error.
     """
     raw = csv_scan_typed(spark, src, columns)
     write_stored(raw, dst, by=label)
-    return class_balance(read_stored(spark, dst), label)
+    stored = read_stored(spark, dst)
+    csv_report_write(schema_report(stored), f"{dst.rstrip('/')}_schema")
+    return class_balance(stored, label)
 
 
 def schema_report(df: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from quarkflow.functions.columns import stamp_run as stamp_columns
 from quarkflow.functions.columns import threshold_predict as threshold_column
 from quarkflow.functions.columns import positive_score as positive_score_column
 from quarkflow.operators import metrics as M
+from quarkflow.operators.models import has_probability
 from quarkflow.session import persist_result
 from quarkflow.tables import read_table
 
@@ -35,8 +36,7 @@ def select_predictions(spark: SparkSession, tables_dir: str, model: str = "gbt")
     """Label, prediction and margin of one model's rows, plus probability if it has one."""
     rows = read_table(spark, tables_dir, "event_scores").where(F.col("model") == model)
     cols = ["event_id", "label", "prediction", "raw_margin"]
-    has_probability = rows.where(F.col("probability").isNotNull()).limit(1).count() > 0
-    if has_probability:
+    if has_probability(model):
         cols.append("probability")
     return rows.select(*cols)
 

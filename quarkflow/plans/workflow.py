@@ -24,7 +24,7 @@ from quarkflow.operators.features import (
     assemble_features,
     scale_features,
 )
-from quarkflow.operators.models import model_pipeline, score, tree_memory_budget
+from quarkflow.operators.models import TREE_MEMORY_MB, model_pipeline, score
 from quarkflow.operators.sampling import sample_exact_n, stratified_split, train_test
 from quarkflow.plans.events import SAMPLE_FRACTION, TRAIN_FRACTION, clean, sampled
 from quarkflow.plans.records import summary_rows
@@ -132,7 +132,7 @@ def _baseline_pipelines(spark: SparkSession, n_train: int) -> dict[str, Pipeline
         assemble_features(FEATURES, RAW_VECTOR),
         RandomForestClassifier(featuresCol=RAW_VECTOR, labelCol=LABEL, numTrees=200,
                                maxDepth=10, seed=42,
-                               maxMemoryInMB=tree_memory_budget(spark))])
+                               maxMemoryInMB=TREE_MEMORY_MB)])
     return {"baseline_logreg": logreg, "baseline_random_forest": forest}
 
 

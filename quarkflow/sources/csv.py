@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarkflow.schema import RAW_COLUMNS, all_double_schema
+from quarkflow.schema import RAW_COLUMNS
+
+
+def text_schema(columns: list[str]) -> T.StructType:
+    """All columns as nullable strings, the form in which CSV fields are first read."""
+    return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
+
+
+def decimal(field: str) -> Column:
+    """The number in a text field, or null unless it is ``NaN`` or a plain ASCII decimal number.
+
+    A cast alone also takes ``1.5d``, ``Infinity``, hexadecimal and padded numbers.
+    """
+    plain = F.translate(F.col(field), "0123456789+-.eE", "") == ""
+    return F.when(plain | (F.col(field) == "NaN"), F.col(field).try_cast("double")).alias(field)
 
 
 def csv_scan_typed(spark: SparkSession, path: str, columns: list[str] = RAW_COLUMNS,
@@ -19,13 +34,13 @@ def csv_scan_typed(spark: SparkSession, path: str, columns: list[str] = RAW_COLU
     reads as a row of nulls.  No schema is inferred.  A missing path is an
     error.  Compression is detected from the file extension.
     """
-    reader = (spark.read.schema(all_double_schema(columns))
+    reader = (spark.read.schema(text_schema(columns))
               .option("header", False)
               .option("mode", mode)
               .option("recursiveFileLookup", recursive))
     if name_filter:
         reader = reader.option("pathGlobFilter", name_filter)
-    return reader.csv(path)
+    return reader.csv(path).select(*map(decimal, columns))
 
 
 def csv_report_write(df: DataFrame, path: str) -> None:

@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarkflow.schema import RUN_RECORD
-from quarkflow.session import persist_result
 
-CORRUPT = "_corrupt_record"
 RECORD_FIELDS = [f.name for f in RUN_RECORD.fields]
 
 
-def _with_corrupt(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
+def _field(record: Column, field: T.StructField) -> Column:
+    """A record's value under the declared type; null if absent or of another kind."""
+    value = F.try_variant_get(record, f"$.{field.name}", field.dataType.simpleString())
+    if isinstance(field.dataType, T.NumericType):
+        kind = F.schema_of_variant(F.try_variant_get(record, f"$.{field.name}", "variant"))
+        value = F.when(~kind.isin("STRING", "BOOLEAN"), value)
+    return value.alias(field.name)
 
 
 def parse_records(df: DataFrame, body: str = "body",
@@ -28,16 +31,17 @@ def parse_records(df: DataFrame, body: str = "body",
     """Parse a text column holding one JSON object per row.
 
     Returns (parsed rows: the other columns plus the schema's fields,
-    unparsable rows: the input rows whose text is not one valid object).
+    unparsable rows: the input rows whose text is not one valid object).  A
+    field of the wrong kind is null and leaves the record valid.
     """
     others = [c for c in df.columns if c != body]
-    parsed = df.withColumn(
-        "_rec", F.from_json(F.col(body), _with_corrupt(schema),
-                            {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}))
-    bad = F.col("_rec").isNull() | F.col(f"_rec.{CORRUPT}").isNotNull()
-    good = parsed.where(~bad).select(*others, *[F.col(f"_rec.{f.name}").alias(f.name)
-                                               for f in schema.fields])
-    return good, parsed.where(bad).select(*df.columns)
+    # the parser stops after one value; within an outer object it must reach the end mark
+    whole = F.try_parse_json(F.concat(F.lit('{"record":'), F.col(body), F.lit(',"end":true}')))
+    record = F.when(F.try_variant_get(whole, "$.end", "boolean"), F.try_variant_get(whole, "$.record", "variant"))
+    parsed = df.withColumn("_rec", record)
+    good = F.coalesce(F.schema_of_variant("_rec").startswith("OBJECT"), F.lit(False))
+    return (parsed.where(good).select(*others, *[_field(F.col("_rec"), f) for f in schema.fields]),
+            parsed.where(~good).select(*df.columns))
 
 
 def _relative_path(full: Column, folder: str) -> Column:
@@ -57,27 +61,18 @@ def json_records_scan(spark: SparkSession, folder: str, schema: T.StructType = R
                       name_filter: str = "*.json") -> tuple[DataFrame, DataFrame]:
     """Read every file under ``folder`` whose name matches ``name_filter`` as one JSON record.
 
-    Files are read in multi-line mode, so an indented object spanning many
-    lines is one record.  Returns (records with their relative ``path``,
-    unparsable files as ``path`` and raw ``content``).  An empty folder gives
-    empty tables with these schemas; a missing folder is an error.
+    Each file is read whole, so an indented object spanning many lines is one
+    record.  Returns (records with their relative ``path``, unparsable files as
+    ``path`` and raw ``content``).  An empty folder gives empty tables with
+    these schemas; a missing folder is an error.
     """
-    raw = (spark.read.schema(_with_corrupt(schema))
-           .option("multiLine", True)
-           .option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", CORRUPT)
-           .option("pathGlobFilter", name_filter)
-           .option("recursiveFileLookup", True)
-           .json(folder)
-           .withColumn("path", _relative_path(F.col("_metadata.file_path"), folder)))
-    # Materialise once: Spark does not allow a query that reads only the
-    # corrupt-record column straight from the files.
-    raw = persist_result(raw)
-    good = raw.where(F.col(CORRUPT).isNull()).select(
-        "path", *[f.name for f in schema.fields])
-    bad = raw.where(F.col(CORRUPT).isNotNull()).select(
-        "path", F.col(CORRUPT).alias("content"))
-    return good, bad
+    files = (spark.read.format("binaryFile")
+             .option("pathGlobFilter", name_filter)
+             .option("recursiveFileLookup", True)
+             .load(folder)
+             .select(_relative_path(F.col("_metadata.file_path"), folder).alias("path"),
+                     F.col("content").cast("string").alias("content")))
+    return parse_records(files, "content", schema)
 
 
 def json_records_write(df: DataFrame, store: str,

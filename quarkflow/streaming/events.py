@@ -1,25 +1,17 @@
 """Streams of event records: scoring each new version, and per-run class counts.
 
-Event records arrive roughly in ``ingested_at`` order.  Exact repeats of a
-record carry the same ``ingested_at``, so de-duplicating on (event_id,
-reco_version, ingested_at) under a watermark on ``ingested_at`` bounds the
-de-duplication state while still dropping a repeat that arrives later.
+Event records arrive roughly in ``ingested_at`` order, some of them months late.
+None is too late to count: the keys seen so far are kept, not timed out.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from quarkflow.operators.cleaning import is_valid
+from quarkflow.operators.cleaning import is_valid, latest_versions
 from quarkflow.operators.models import score
 from quarkflow.schema import EVENT_KEY, EVENT_VERSION, LABEL
 
@@ -34,19 +26,16 @@ def read_event_stream(spark: SparkSession, landing: str, schema,
 
 
 def start_event_scoring(events: DataFrame, model_path: str, out_dir: str,
-                        checkpoint_dir: str, repeat_horizon: str = "120 days",
-                        available_now: bool = True) -> StreamingQuery:
+                        checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Score each valid event version once with a saved model and append the scores.
 
-    Invalid rows (bad label, null or NaN feature) are skipped.  Repeats of an
-    already scored (event_id, reco_version) are dropped for as long as the
-    watermark on ``ingested_at`` (``repeat_horizon`` behind the newest
-    record) keeps them in state.  Scores land in ``out_dir`` as Parquet.
+    Invalid rows (bad label, null or NaN feature) are skipped.  The state
+    store keeps the key of every scored (event_id, reco_version), so a repeat
+    is dropped and a late event is scored whenever it arrives; use the RocksDB
+    state store for large tables.  Scores land in ``out_dir`` as Parquet.
     """
     model = PipelineModel.load(model_path)
-    fresh = (events.where(is_valid())
-             .withWatermark("ingested_at", repeat_horizon)
-             .dropDuplicates([EVENT_KEY, EVENT_VERSION, "ingested_at"]))
+    fresh = events.where(is_valid()).dropDuplicates([EVENT_KEY, EVENT_VERSION])
     scored = score(model, fresh, [EVENT_KEY, EVENT_VERSION]).select(
         EVENT_KEY, EVENT_VERSION, "raw_margin", "probability", "prediction")
     writer = (scored.writeStream.format("parquet")
@@ -56,66 +45,42 @@ def start_event_scoring(events: DataFrame, model_path: str, out_dir: str,
     return writer.start(out_dir)
 
 
-# Functions of this module run inside Python workers; ship them by value so
-# executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-DELTA_SCHEMA = "run_number long, label double, delta long"
-VERSION_STATE = "reco_version int, run_number long, label double, label_null boolean"
-
-
-def _version_changes(key: tuple, batches: Iterator[pd.DataFrame],
-                     state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per event: emit -1 for the counted (run, label) and +1 for a newer version's."""
-    if state.exists:
-        version, run, label, label_null = state.get
-        label = None if label_null else label
-    else:
-        version, run, label = None, None, None
-    deltas = []
-    for batch in batches:
-        newest = batch.sort_values(EVENT_VERSION).iloc[-1]
-        new_version = int(newest[EVENT_VERSION])
-        if version is not None and new_version <= version:
-            continue
-        new_label = None if pd.isna(newest[LABEL]) else float(newest[LABEL])
-        new_run = int(newest["run_number"])
-        if version is not None:
-            deltas.append((run, label, -1))
-        deltas.append((new_run, new_label, 1))
-        version, run, label = new_version, new_run, new_label
-    if version is not None:
-        state.update((version, run, 0.0 if label is None else label, label is None))
-    if not deltas:
-        return
-    yield pd.DataFrame({
-        "run_number": pd.array([d[0] for d in deltas], dtype="Int64"),
-        "label": pd.array([d[1] for d in deltas], dtype="Float64"),
-        "delta": pd.array([d[2] for d in deltas], dtype="Int64"),
-    })
-
-
 def start_label_counts(events: DataFrame, table_dir: str, checkpoint_dir: str,
                        available_now: bool = True) -> StreamingQuery:
     """Keep class counts per acquisition run, each event counted under its latest version.
 
-    Per-event state (latest version, run and label) lives in the streaming
-    state store; a newer version moves the event's count.  The counts table
-    is small (runs x labels) and is rewritten whole after each micro-batch,
-    which makes a replayed batch harmless.
+    Each batch stores the event versions that are news, and by how much they
+    change the counts, in folders of its own under ``checkpoint_dir``.  A batch
+    that runs again looks only at earlier ones and replaces what it wrote.  The
+    counts table is small (runs x labels) and is rewritten whole.
     """
-    deltas = (events.select(EVENT_KEY, EVENT_VERSION, "run_number", LABEL)
-              .groupBy(EVENT_KEY)
-              .applyInPandasWithState(_version_changes, DELTA_SCHEMA, VERSION_STATE,
-                                      "append", GroupStateTimeout.NoTimeout))
-    counts = deltas.groupBy("run_number", LABEL).agg(F.sum("delta").alias("n"))
-
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        batch.where(F.col("n") > 0).write.mode("overwrite").parquet(table_dir)
-
-    writer = (counts.writeStream.outputMode("complete")
-              .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(publish))
+    spark = events.sparkSession
+    versions, changes = f"{checkpoint_dir}/latest_versions", f"{checkpoint_dir}/count_changes"
+    columns = [EVENT_KEY, EVENT_VERSION, "run_number", LABEL]
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        new = latest_versions(batch.select(columns))
+        if batch_id > 0:
+            earlier = spark.read.parquet(versions).where(F.col("batch") < batch_id).select(columns)
+            asked = earlier.join(new.select(EVENT_KEY), EVENT_KEY, "left_semi")
+            old = latest_versions(asked).select(
+                F.col(EVENT_KEY).alias("_key"), F.col(EVENT_VERSION).alias("_version"),
+                F.struct(F.col("run_number"), F.col(LABEL), F.lit(-1).alias("n")).alias("_old"))
+            new = new.join(old, F.col(EVENT_KEY) == F.col("_key"), "left").where(
+                F.col("_version").isNull() | (F.col(EVENT_VERSION) > F.col("_version")))
+        else:
+            new = new.withColumn("_old", F.lit(None).cast(f"struct<run_number:bigint,{LABEL}:double,n:int>"))
+        place = f"batch={batch_id}"
+        new.select(*columns, "_old").write.mode("overwrite").parquet(f"{versions}/{place}")
+        stored = spark.read.parquet(f"{versions}/{place}")
+        moves = F.array(F.struct(F.col("run_number"), F.col(LABEL), F.lit(1).alias("n")), F.col("_old"))
+        (stored.select(F.inline(F.array_compact(moves))).groupBy("run_number", LABEL).agg(F.sum("n").alias("n"))
+         .write.mode("overwrite").parquet(f"{changes}/{place}"))
+        (spark.read.parquet(changes).where(F.col("batch") <= batch_id)
+         .groupBy("run_number", LABEL).agg(F.sum("n").alias("n")).where("n > 0")
+         .write.mode("overwrite").parquet(table_dir))
+
+    writer = events.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(count)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quarkflow.schema import LABEL, RAW_COLUMNS, all_double_schema
+from quarkflow.schema import LABEL, RAW_COLUMNS
+from quarkflow.sources.csv import decimal, text_schema
 
 
 def start_csv_ingest(spark: SparkSession, landing_dir: str, table_dir: str,
@@ -26,14 +27,14 @@ def start_csv_ingest(spark: SparkSession, landing_dir: str, table_dir: str,
     lines skipped.  With ``available_now`` the query processes what has
     landed and stops; otherwise it keeps watching the folder.
     """
-    reader = (spark.readStream.schema(all_double_schema(columns))
+    reader = (spark.readStream.schema(text_schema(columns))
               .option("header", False)
               .option("mode", "PERMISSIVE"))
     if name_filter:
         reader = reader.option("pathGlobFilter", name_filter)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    rows = reader.csv(landing_dir)
+    rows = reader.csv(landing_dir).select(*map(decimal, columns))
     writer = (rows.writeStream.format("parquet")
               .option("checkpointLocation", checkpoint_dir)
               .option("compression", "snappy")

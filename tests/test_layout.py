@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quarkflow.operators import layout
 from quarkflow.plans import events
 from tests.conftest import tables
+from quarkflow.operators.layout import balance
 
 
 def test_hot_key_is_spread_over_partitions(spark):
@@ -59,3 +60,10 @@ def test_native_sample_and_split_stay_within_tolerance(spark):
     assert len(split) == n and len({r["event_id"] for r in split}) == n
     t = sum(1 for r in split if r["split"] == "test")
     assert abs(t - 0.2 * n) <= 4 * math.sqrt(0.16 * n) + 1
+
+
+def test_balanced_rows_do_not_depend_on_how_they_arrive(spark):
+    rows = spark.range(5000).selectExpr("id", "sin(id) x")
+    placed = [[p for p in balance(rows.repartition(n), 6).rdd.glom().collect()] for n in (3, 7)]
+    assert placed[0] == placed[1]
+    assert max(map(len, placed[0])) < 1.3 * min(map(len, placed[0]))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import os
+import re
 from collections import Counter
 
 import pytest
@@ -10,7 +12,10 @@ from pyspark.sql import functions as F
 
 from quarkflow.functions.draws import keyed_uniform
 from quarkflow.operators import sampling as S
+from quarkflow.operators.cleaning import clean_events
 from quarkflow.operators.ranking import global_row_number, rank_by_draw
+from quarkflow.schema import FEATURES
+from tests.conftest import tables
 
 
 def ids(spark, n, parts=4):
@@ -115,3 +120,18 @@ def test_global_row_number_is_a_total_order(spark):
     ordered = sorted(ranked, key=lambda r: r["rank"])
     keys = [(-r["b"], r["a"]) for r in ordered]
     assert keys == sorted(keys)
+
+
+def test_total_order_numbers_are_unique_with_columns_outside_the_order(spark):
+    rows = spark.range(0, 1_000_000, 1, 16).selectExpr("pmod(xxhash64(id), 5000) as score", "id", "rand() as other")
+    ranks = global_row_number(rows, ["score"]).agg({"rank": "max", "*": "count"}).first()
+    assert set(ranks) == {1_000_000}
+    assert global_row_number(rows, ["score"]).select("rank").distinct().count() == 1_000_000
+
+
+def test_features_stay_out_of_the_version_shuffle(spark):
+    events = spark.read.parquet(os.path.join(tables("sf0.001"), "collision_events.parquet"))
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = clean_events(events).select("event_id", "label")._jdf.queryExecution().explainString(mode)
+    moved = re.findall(r"Exchange\nInput \[\d+\]: \[(.*?)\]", plan)
+    assert moved and not any(feature in columns for columns in moved for feature in FEATURES if len(feature) > 1)

@@ -147,3 +147,31 @@ def test_record_store_overwrites_only_written_partitions(spark, scratch):
     rows = {(r["run_id"], r["model"]): r["auc_roc"]
             for r in rec_io.json_store_scan(spark, store).collect()}
     assert rows == {("r1", "gbt"): 0.9, ("r1", "logreg"): 0.7}
+
+
+def test_only_plain_decimal_numbers_are_read(spark, scratch):
+    fields = ["1.5", "+.5", "-2e3", "7.", "NaN", "1.5d", "2f", "Infinity", "Inf", " 3.5 ", "0x1p3", "1.2.3", "", "１２"]
+    with open(os.path.join(scratch, "a.csv"), "w", encoding="utf-8") as out:
+        out.write(",".join(fields) + "\n")
+    row = csv_io.csv_scan_typed(spark, scratch, [f"c{i}" for i in range(len(fields))]).first()
+    assert list(row[:4]) == [1.5, 0.5, -2000.0, 7.0] and math.isnan(row[4])
+    assert set(row[5:]) == {None}
+
+
+def test_a_record_is_one_whole_json_object(spark, scratch):
+    """Bodies made up for the test, each with the f1 it gives or False for no record."""
+    bodies = {
+        '{"f1":"0.5"}': None, '{"f1":1}': 1.0, '\n {"f1": 5e-1}\n': 0.5, '{"confusion_matrix_counts":[{"y":0.0,"yhat":1,"count":3}]}': None,
+        '{"f1":0.5} more': False, '{"f1":0.5}{"f1":0.5}': False, "{'f1':0.5}": False, '{"f1":NaN}': False,
+        '[{"f1":1},{"f1":2}]': False, '{"f1":1},{"f1":2}': False, '{"f1":tr': False, "": False, "3": False}
+    good, bad = rec_io.parse_records(spark.createDataFrame([(b, b) for b in bodies], "path string, body string"))
+    assert {r.path: r.f1 for r in good.collect()} == {b: f for b, f in bodies.items() if f is not False}
+    assert {r.path for r in bad.collect()} == {b for b, f in bodies.items() if f is False}
+    cells = good.where("confusion_matrix_counts is not null").first().confusion_matrix_counts
+    assert [tuple(c) for c in cells] == [(0, 1, 3)]
+    for i, body in enumerate(bodies):
+        with open(os.path.join(scratch, f"{i}.json"), "w", encoding="utf-8") as out:
+            out.write(body)
+    good, bad = rec_io.json_records_scan(spark, scratch)
+    assert {r.path for r in good.collect()} == {f"{i}.json" for i, f in enumerate(bodies.values()) if f is not False}
+    assert bad.count() == 9

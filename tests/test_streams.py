@@ -8,8 +8,10 @@ import os
 
 from pyspark.sql import functions as F
 
-from quarkflow.operators.merge import merge_batch, read_merged
-from quarkflow.streaming.events import start_label_counts, start_score_confusion_counts
+from quarkflow.operators.merge import compact, merge_batch, read_merged
+from quarkflow.operators.models import model_pipeline, score
+from quarkflow.schema import FEATURES
+from quarkflow.streaming.events import start_event_scoring, start_label_counts, start_score_confusion_counts
 from quarkflow.streaming.ingest import start_csv_ingest
 
 EVENT_SCHEMA = ("event_id long, run_number long, reco_version int, ingested_at timestamp, "
@@ -36,14 +38,24 @@ def test_merge_keeps_highest_version_whatever_the_batches(spark, scratch):
     for split in ([rows], [rows[:3], rows[3:]], [rows[4:], rows[:4], rows[2:5]]):
         target = os.path.join(scratch, f"t{len(split)}")
         for part in split:
-            merge_batch(spark, spark.createDataFrame(part, EVENT_SCHEMA), target,
-                        "event_id", "reco_version", buckets=4)
-        merge_batch(spark, spark.createDataFrame(split[-1], EVENT_SCHEMA), target,
-                    "event_id", "reco_version", buckets=4)
-        got = {r["event_id"]: (r["reco_version"], r["label"])
-               for r in read_merged(spark, target).collect()}
-        assert got == expected
-        assert read_merged(spark, target).count() == 4
+            merge_batch(spark.createDataFrame(part, EVENT_SCHEMA), target, "event_id", "reco_version")
+        merge_batch(spark.createDataFrame(split[-1], EVENT_SCHEMA), target, "event_id", "reco_version")
+        compact(spark, target, f"{target}-compact", "event_id", "reco_version")
+        for rows_now in (read_merged(spark, target, "event_id", "reco_version"), spark.read.parquet(f"{target}-compact")):
+            assert {r["event_id"]: (r["reco_version"], r["label"]) for r in rows_now.collect()} == expected
+            assert rows_now.count() == 4
+
+
+def test_merge_keeps_stored_rows_without_success_markers(spark, scratch):
+    target, marker = os.path.join(scratch, "t"), "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set(marker, "false")
+    try:
+        for part in (event_rows()[:3], event_rows()[3:4]):
+            merge_batch(spark.createDataFrame(part, EVENT_SCHEMA), target, "event_id", "reco_version")
+    finally:
+        conf.unset(marker)
+    assert read_merged(spark, target, "event_id", "reco_version").count() == 3
 
 
 def land(spark, rows, schema, folder, i):
@@ -89,3 +101,19 @@ def test_csv_stream_takes_each_file_once(spark, scratch):
     counts = {r["label"]: r["count"] for r in stored.groupBy("label").count().collect()}
     assert counts == {1.0: 2, 0.0: 2, None: 1}
     assert stored.where(F.col("x").isNull()).count() == 2
+
+
+def test_scores_every_event_once_however_late(spark, scratch):
+    rows = spark.range(300).selectExpr(
+        "id event_id", "1 reco_version", "double(id % 2) label",
+        "timestamp'2026-06-01' - make_interval(0, 0, 0, int(if(id < 150, 0, 180))) ingested_at",
+        *(f"sin(id * {i + 1}) + id % 2 {name}" for i, name in enumerate(FEATURES)))
+    model = model_pipeline("logreg", FEATURES).fit(rows)
+    model_path, landing, out, checkpoint = (os.path.join(scratch, d) for d in ("model", "in", "out", "cp"))
+    model.save(model_path)
+    for i, part in enumerate(("event_id < 150", "event_id >= 150", "event_id < 200")):  # the last one repeats others
+        rows.where(part).write.parquet(f"{landing}/b{i}")
+        start_event_scoring(spark.readStream.schema(rows.schema).parquet(f"{landing}/*"), model_path, out, checkpoint).awaitTermination()
+    columns = ["event_id", "raw_margin", "prediction"]
+    got = sorted(map(tuple, spark.read.parquet(out).select(columns).collect()))
+    assert got == sorted(map(tuple, score(model, rows, ["event_id"]).select(columns).collect())) and len(got) == 300

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarkflow.session import checkpoint_root
+
 
 def line_keys(text: Column) -> Column:
     """A 64-bit key for every line, in order; null for lines without a visible ASCII or other character."""
@@ -53,7 +55,9 @@ def drop_boilerplate_lines(
     blank lines stay as they are; null texts stay null, and a document may be
     left with an empty text.  ``limits`` go to :func:`boilerplate_lines`.
     """
-    found = boilerplate_lines(docs, site_col, id_col, text_col, **limits)
+    checkpoint_root(docs.sparkSession)
+    # stored, so that the join below has a shuffle of its own and Spark can split a very common line
+    found = boilerplate_lines(docs, site_col, id_col, text_col, **limits).checkpoint()
     marked = (
         docs.select(F.col(id_col).alias("id"), F.explode(F.array_distinct(line_keys(F.col(text_col)))).alias("line"))
         .join(found, "line").where("id != keeper").groupBy("id").agg(F.collect_set("line").alias("lines"))

@@ -3,33 +3,40 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable, Sequence
 
 import numpy as np
 
-#: Byte-level tokenizers never join characters across a space that follows a visible character.
-_CUT = re.compile(r"(?<=\S)(?= )")
+_GAP = re.compile(r"\s ")
+_CUT = re.compile(r"(?<=\S) ")
 
 
 class PieceEncoder:
     """Turns texts into token ids with ``encode``, which takes a list of pieces.
 
-    Each piece is encoded once while it is remembered.  All pieces are forgotten
-    when they would take more than about ``memory`` bytes together.
+    Byte-level tokenizers never join characters across a space that follows a
+    visible one, so texts are cut there.  A piece is encoded once while it is
+    remembered; all are forgotten when they take about ``memory`` bytes.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], memory: int = 100 << 20):
+    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], memory: int = 256 << 20):
         self._encode, self._memory = encode, memory
-        self._known: dict[str, bytes] = {}
+        self._known: dict[str, bytes] = {}  # by the piece without its leading space
         self._used = 0
 
     def ids(self, text: str) -> np.ndarray:
-        pieces = _CUT.split(text)
+        head, *rest = _CUT.split(text) if _GAP.search(text) else text.split(" ")
+        found = list(map(self._known.get, rest))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        new = list({rest[i] for i in missing})
+        first, *others = self._encode([head, *(" " + piece for piece in new)])
         if self._used > self._memory:
             self._known.clear()
             self._used = 0
-        missing = [p for p in dict.fromkeys(pieces) if p not in self._known]
-        for piece, ids in zip(missing, self._encode(missing) if missing else ()):
-            self._known[piece] = data = np.array(ids, "<i4").tobytes()
+        for piece, ids in zip(new, others):
+            self._known[piece] = data = array("i", ids).tobytes()
             self._used += 200 + 2 * len(piece) + len(data)
-        return np.frombuffer(b"".join(map(self._known.__getitem__, pieces)), "<i4")
+        for i in missing:
+            found[i] = self._known[rest[i]]
+        return np.frombuffer(array("i", first).tobytes() + b"".join(found), np.int32)

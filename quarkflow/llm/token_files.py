@@ -22,6 +22,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from quarkflow.llm.pieces import PieceEncoder
 from quarkflow.session import checkpoint_root, local_path
@@ -106,14 +107,24 @@ class TokenFile:
 
 @lru_cache(maxsize=1)
 def _encoder(path: str) -> tuple[PieceEncoder, int]:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task's core is all it may use
+    """Encoder for a byte-level tokenizer file, and the bytes that one of its ids takes.
+
+    Pieces go straight to the tokenizer's splitter and model, which spares the
+    bookkeeping of a full encoding; names of special tokens are ordinary text there.
+    """
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
+    if tokenizer.normalizer is not None or not isinstance(tokenizer.pre_tokenizer, ByteLevel):
+        raise ValueError(f"{path} is not a plain byte-level tokenizer")
+    split = tokenizer.pre_tokenizer.pre_tokenize_str
+
+    @lru_cache(maxsize=1 << 18)
+    def merge(word: str) -> list[int]:
+        return [token.id for token in tokenizer.model.tokenize(word)]
 
     def encode(pieces: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        return [[i for word, _ in split(piece) for i in merge(word)] for piece in pieces]
 
-    return PieceEncoder(encode), 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
+    return PieceEncoder(encode, memory=192 << 20), 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
 
 
 def write_token_files(

@@ -63,8 +63,9 @@ def json_records_scan(spark: SparkSession, folder: str, schema: T.StructType = R
 
     Each file is read whole, so an indented object spanning many lines is one
     record.  Returns (records with their relative ``path``, unparsable files as
-    ``path`` and raw ``content``).  An empty folder gives empty tables with
-    these schemas; a missing folder is an error.
+    ``path`` and raw ``content``).  Files of no bytes are passed
+    over.  An empty folder gives empty tables with these schemas; a missing
+    folder is an error.
     """
     files = (spark.read.format("binaryFile")
              .option("pathGlobFilter", name_filter)

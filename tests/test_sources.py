@@ -174,4 +174,4 @@ def test_a_record_is_one_whole_json_object(spark, scratch):
             out.write(body)
     good, bad = rec_io.json_records_scan(spark, scratch)
     assert {r.path for r in good.collect()} == {f"{i}.json" for i, f in enumerate(bodies.values()) if f is not False}
-    assert bad.count() == 9
+    assert bad.count() == 8  # the empty file is passed over

@@ -81,7 +81,7 @@ class ByteBpe:
         self._bytes = [
             bytes(CHAR_TO_BYTE[c] for c in self._model.id_to_piece(i)) for i in range(len(tokens))]
         self._split = regex.compile(SPLIT)
-        self._pieces = PieceEncoder(self._encode_pieces)
+        self._pieces = PieceEncoder(self._encode_pieces, memory=96 << 20)
 
     def _encode_pieces(self, pieces: list[str]) -> list[list[int]]:
         words = [self._split.findall(p) for p in pieces]

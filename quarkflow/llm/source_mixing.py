@@ -81,7 +81,8 @@ def rake(
     map from values to shares (values it leaves out keep the share they have),
     or an exponent that flattens the shares found: 1 leaves them, 0 makes them
     equal.  Null is a value like any other.  Stops once every marginal is within
-    ``tolerance`` of its target.
+    ``tolerance`` of its target, or after ``most_rounds``: targets may contradict
+    each other where combinations are missing.
     """
     checkpoint_root(cells.sparkSession)
     out = cells.where("tokens > 0").withColumn("weight", F.col("tokens").cast("double"))

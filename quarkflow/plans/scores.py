@@ -12,12 +12,14 @@ tables; tests compare the two.
 from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarkflow.functions.columns import stamp_run as stamp_columns
 from quarkflow.functions.columns import threshold_predict as threshold_column
 from quarkflow.functions.columns import positive_score as positive_score_column
+from quarkflow.functions.draws import keyed_uniform
+from quarkflow.functions.f1 import f1_class1
 from quarkflow.operators import metrics as M
 from quarkflow.operators.models import has_probability
 from quarkflow.session import persist_result
@@ -432,3 +434,59 @@ SELECT t.score_run, t.model, t.target_fpr,
        CASE WHEN t.tp > 0 AND t.tq > 0 THEN coalesce(b.best_fpr, 0.0) END AS fpr,
        CASE WHEN t.tp > 0 AND t.tq > 0 THEN b.threshold END AS threshold
 FROM totals t LEFT JOIN best b USING (score_run, model, target_fpr)"""
+
+
+def tune_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw_margin threshold with the best class-1 F1, chosen on half the events and checked on the rest.
+
+    ``f1_tuned`` and ``f1_stored`` compare the threshold with the stored
+    predictions on the checking half.  Without a positive row to tune on, the
+    threshold and ``f1_tuned`` are null.  Of equally good thresholds the greatest wins.
+    """
+    rows = persist_result(stored_predictions(spark, tables_dir).select(
+        *GROUP, "label", "prediction", "raw_margin",
+        (keyed_uniform("event_id", "tune") < 0.5).alias("tuning")))
+    f1 = 2 * F.col("_cp") / (F.col("_cp") + F.col("_cq") + F.col("_tot_p"))
+    best = (
+        M.running_counts(rows.where("tuning"), GROUP, "label", "raw_margin").where("_tot_p > 0")
+        .groupBy(*GROUP).agg(F.max(F.struct(f1.alias("f1"), F.col("_s").alias("threshold"))).alias("best"))
+        .select(*GROUP, "best.threshold"))
+
+    def checked_f1(predicted: str) -> Column:
+        tp, fp, fn = (F.count_if(F.expr(f"not tuning and {cell}")) for cell in (
+            f"label = 1 and {predicted}", f"label = 0 and {predicted}", f"label = 1 and not {predicted}"))
+        return f1_class1(F.lit(0), fp, fn, tp)
+
+    return (
+        rows.join(best, GROUP, "left").groupBy(*GROUP, "threshold")
+        .agg(F.count_if(~F.col("tuning")).alias("n_check"),
+             checked_f1("(raw_margin >= threshold)").alias("f1_tuned"), checked_f1("(prediction = 1)").alias("f1_stored"))
+        .withColumn("f1_tuned", F.when(F.col("threshold").isNotNull(), F.col("f1_tuned")))
+    )
+
+
+TUNE_THRESHOLDS_SQL = """
+WITH stored AS (
+  SELECT DISTINCT *, ('0x' || substr(md5('42:tune:' || event_id::VARCHAR), 1, 8))::BIGINT / 4294967296.0 < 0.5 AS tuning
+  FROM event_scores WHERE label IS NOT NULL),
+points AS (
+  SELECT score_run, model, raw_margin AS s,
+         sum(count(*) FILTER (WHERE label = 1)) OVER w AS tp, sum(count(*)) OVER w AS predicted,
+         sum(count(*) FILTER (WHERE label = 1)) OVER (PARTITION BY score_run, model) AS positives
+  FROM stored WHERE tuning GROUP BY score_run, model, raw_margin
+  WINDOW w AS (PARTITION BY score_run, model ORDER BY raw_margin DESC)),
+best AS (
+  SELECT score_run, model, s AS threshold FROM points WHERE positives > 0
+  QUALIFY row_number() OVER (PARTITION BY score_run, model ORDER BY 2.0::DOUBLE * tp / (predicted + positives) DESC, s DESC) = 1),
+checked AS (
+  SELECT score_run, model, threshold, count(*) FILTER (WHERE NOT tuning) AS n_check,
+         count(*) FILTER (WHERE NOT tuning AND label = 1) AS positives,
+         count(*) FILTER (WHERE NOT tuning AND raw_margin >= threshold) AS above,
+         count(*) FILTER (WHERE NOT tuning AND raw_margin >= threshold AND label = 1) AS hits,
+         count(*) FILTER (WHERE NOT tuning AND prediction = 1) AS said,
+         count(*) FILTER (WHERE NOT tuning AND prediction = 1 AND label = 1) AS right_said
+  FROM stored LEFT JOIN best USING (score_run, model) GROUP BY ALL)
+SELECT score_run, model, threshold, n_check,
+       CASE WHEN threshold IS NOT NULL THEN coalesce(2.0::DOUBLE * hits / nullif(above + positives, 0), 0) END AS f1_tuned,
+       coalesce(2.0::DOUBLE * right_said / nullif(said + positives, 0), 0) AS f1_stored
+FROM checked"""

@@ -28,7 +28,7 @@ CASES = [
     (ingest, "parquet_write_partitioned"), (ingest, "parquet_scan"),
     (tuning, "param_grid"), (scores, "calibration_bins"), (events, "feature_drift_by_run"),
     (scores, "lift_by_decile"), (scores, "signal_efficiency_at_background"),
-    (events, "run_quality_report"),
+    (events, "run_quality_report"), (scores, "tune_thresholds"),
 ]
 
 

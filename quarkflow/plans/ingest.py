@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarkflow.schema import FEATURES, LABEL, RAW_COLUMNS
 from quarkflow.session import scratch_dir
-from quarkflow.sources.csv import csv_report_write, csv_scan_typed
+from quarkflow.sources.csv import LINE_CLASSES, csv_report_write, csv_scan_typed, line_class
 from quarkflow.sources.parquet import parquet_scan as read_stored
 from quarkflow.sources.parquet import parquet_write_partitioned as write_stored
 from quarkflow.sources.parquet import partition_report
@@ -73,8 +73,36 @@ def parquet_scan(spark: SparkSession, tables_dir: str, dst: str | None = None) -
     return read_stored(spark, target)
 
 
+def audit_landed_files(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Lines of each landed file by class, before ingest turns damaged ones into nulls.
+
+    Reads the lines in ``csv_lines``; a line listed twice counts once.  Damaged
+    lines are stored in ``quarantine_dir`` with file, line number and class.
+    """
+    lines = read_table(spark, tables_dir, "csv_lines").dropDuplicates(["file_name", "line_no"]).select(
+        "file_name", "line_no", "line", line_class(F.col("line")).alias("class"))
+    damaged = lines.where(F.col("class").isin("wrong_width", "bad_label", "bad_feature"))
+    damaged.write.mode("overwrite").parquet(quarantine_dir or scratch_dir(spark, "damaged-lines"))
+    return lines.groupBy("file_name").agg(
+        F.count("*").alias("n_lines"), *(F.count_if(F.col("class") == c).alias(c) for c in LINE_CLASSES))
+
+
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over ``collision_events``.
+# Reference SQL (DuckDB) over ``collision_events`` and ``csv_lines``.
+
+AUDIT_LANDED_FILES_SQL = rf"""
+WITH l AS (SELECT DISTINCT file_name, line_no, line, string_split(line, ',') AS f FROM csv_lines),
+n AS (SELECT *, list_transform(f, lambda x: regexp_full_match(x, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')) AS ok FROM l),
+c AS (
+  SELECT file_name, CASE
+    WHEN regexp_full_match(line, '[ \t]*') THEN 'blank'
+    WHEN lower(line) = lower('{",".join(RAW_COLUMNS)}') THEN 'header'
+    WHEN len(f) <> {len(RAW_COLUMNS)} THEN 'wrong_width'
+    WHEN NOT ok[1] OR TRY_CAST(f[1] AS DOUBLE) NOT IN (0, 1) THEN 'bad_label'
+    WHEN list_contains(ok, false) THEN 'bad_feature' ELSE 'good' END AS class
+  FROM n)
+SELECT file_name, count(*) AS n_lines, {", ".join(f"count(*) FILTER (class = '{c}') AS {c}" for c in LINE_CLASSES)}
+FROM c GROUP BY file_name"""
 
 PARQUET_WRITE_PARTITIONED_SQL = """
 SELECT CASE WHEN label IS NULL THEN 'label=__HIVE_DEFAULT_PARTITION__'

@@ -14,13 +14,34 @@ def text_schema(columns: list[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
 
 
-def decimal(field: str) -> Column:
-    """The number in a text field, or null unless it is ``NaN`` or a plain ASCII decimal number.
+def plain_number(text: Column) -> Column:
+    """The number in a text, or null unless it is a plain ASCII decimal number.
 
     A cast alone also takes ``1.5d``, ``Infinity``, hexadecimal and padded numbers.
     """
-    plain = F.translate(F.col(field), "0123456789+-.eE", "") == ""
-    return F.when(plain | (F.col(field) == "NaN"), F.col(field).try_cast("double")).alias(field)
+    return F.when(F.translate(text, "0123456789+-.eE", "") == "", text.try_cast("double"))
+
+
+def decimal(field: str) -> Column:
+    """The number in a text field: NaN for ``NaN``, null for anything that is no plain number."""
+    return F.when(F.col(field) == "NaN", F.lit(float("nan"))).otherwise(plain_number(F.col(field))).alias(field)
+
+
+LINE_CLASSES = ("blank", "header", "wrong_width", "bad_label", "bad_feature", "good")
+
+
+def line_class(line: Column, columns: list[str] = RAW_COLUMNS) -> Column:
+    """The first of LINE_CLASSES that a raw CSV line belongs to."""
+    fields = F.split(line, ",")
+    label = plain_number(fields[0])
+    return (
+        F.when(F.translate(line, " \t", "") == "", "blank")
+        .when(F.lower(line) == ",".join(columns).lower(), "header")
+        .when(F.size(fields) != len(columns), "wrong_width")
+        .when(label.isNull() | ~label.isin(0.0, 1.0), "bad_label")
+        .when(F.exists(fields, lambda field: plain_number(field).isNull()), "bad_feature")
+        .otherwise("good")
+    )
 
 
 def csv_scan_typed(spark: SparkSession, path: str, columns: list[str] = RAW_COLUMNS,

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from quarkflow.plans import events, ingest, records, scores, tuning
+from quarkflow.plans import diagnosis, events, ingest, records, scores, tuning
 from tests.conftest import assert_same_rows, tables
 
 CASES = [
@@ -29,6 +29,7 @@ CASES = [
     (tuning, "param_grid"), (scores, "calibration_bins"), (events, "feature_drift_by_run"),
     (scores, "lift_by_decile"), (scores, "signal_efficiency_at_background"),
     (events, "run_quality_report"), (scores, "tune_thresholds"),
+    (diagnosis, "paired_model_test"), (diagnosis, "errors_by_feature_region"), (ingest, "audit_landed_files"),
 ]
 
 

@@ -49,7 +49,12 @@ class _Node:
 
     def weight(self) -> int:
         """Bytes that this node and those below it take in memory."""
-        return len(self.label) + 200 + sum(child.weight() for child in self.branches.values())
+        total, todo = 0, [self]
+        while todo:
+            node = todo.pop()
+            total += len(node.label) + 200
+            todo.extend(node.branches.values())
+        return total
 
     def texts(self) -> Iterator[tuple[bytes, bytes, int, int]]:
         """What ends at or below this node: the bytes from here on, digest, owner and copies."""

@@ -41,3 +41,10 @@ def test_trie_with_and_without_spilling(memory):
 def test_repeated_rows(spark):
     rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "A")], "doc_id bigint, text string")
     assert sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_groups(rows).collect()) == [(1, 1, 3, True), (1, 1, 3, True), (2, 1, 3, False)]
+
+
+def test_long_chain_of_prefixes_spills():
+    trie = OwnerTrie(min, 300_000)
+    for n in range(3000):
+        trie.add(b"a" * n, b"%d" % n, n)
+    assert sorted(trie.owners()) == sorted((b"%d" % n, n, 1) for n in range(3000))

@@ -44,7 +44,8 @@ def test_repeated_rows(spark):
 
 
 def test_long_chain_of_prefixes_spills():
-    trie = OwnerTrie(min, 300_000)
-    for n in range(3000):
-        trie.add(b"a" * n, b"%d" % n, n)
-    assert sorted(trie.owners()) == sorted((b"%d" % n, n, 1) for n in range(3000))
+    trie = OwnerTrie(min, 400_000)
+    texts = [b"a" * n for n in range(1500)] + [b"b" * 200_000, b"c"]
+    for owner, text in enumerate(texts):
+        trie.add(text, sha256(text).digest(), owner)
+    assert sorted(trie.owners()) == sorted((sha256(text).digest(), owner, 1) for owner, text in enumerate(texts))

@@ -13,29 +13,39 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_QUOTE = r"[\"'`“”‘’]{0,2}"
 #: Identifiers of known licence sentences and the pattern that a whole normalised sentence must match.
 SENTENCES = {
     "mit-name": r"(?:this (?:software|work|project|file) is )?(?:released|licensed|distributed|available) under the (?:terms of the )?mit licen[cs]e",
     "mit-title": r"(?:the )?mit licen[cs]e(?: \(mit\))?",
     "mit-grant": r"permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files .*",
-    "mit-notice": r"the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
-    "as-is": r"(?:the|this) software is provided [\"'“]?as is[\"'”]?.*",
-    "apache-name": r"(?:released|licensed|distributed|available) under the (?:terms of the )?apache licen[cs]e,? (?:version )?2(?:\.0)?(?: \(the licen[cs]e\))?",
+    "mit-notice": r"the above copyright notice and this permission notice (?:\(including the next paragraph\) )?shall be included in all copies or substantial portions of the software",
+    "as-is": rf"(?:the|this) software is provided (?:by .{{1,200}} )?{_QUOTE}as is{_QUOTE}(?:\W.*)?",
+    "apache-name": rf"(?:(?:this (?:software|work|project|file) is )?(?:released|licensed|distributed|available)|the asf licen[cs]es this file to you) under the (?:terms of the )?apache licen[cs]e,? (?:version )?2(?:\.0)?(?: \(the {_QUOTE}licen[cs]e{_QUOTE}\))?",
     "apache-comply": r"you may not use this file except in compliance with the licen[cs]e",
     "apache-copy": r"you may obtain a copy of the licen[cs]e at.*",
     "gpl-name": r"(?:this (?:software|work|program|file) is )?(?:released|licensed|distributed) under the (?:terms of the )?gnu general public licen[cs]e,? (?:version |v)?(?P<version>[23])(?:\.0)?(?: or later)?",
-    "gpl-free": r"this program is free software:? you can redistribute it and/or modify it under the terms of the gnu general public licen[cs]e as published by the free software foundation.*version (?P<version>[23]).*",
-    "lgpl-name": r"(?:this (?:software|work|library|file) is )?(?:released|licensed|distributed) under the (?:terms of the )?gnu lesser general public licen[cs]e.*",
+    "gpl-free": r"(?=.*version (?P<version>[23])).{1,100} is free software[:;,]? you can redistribute it and/or modify it under the terms of (?:version [23] of )?the gnu general public licen[cs]e.*",
+    "lgpl-name": r"(?:this (?:software|work|library|file) is )?(?:released|licensed|distributed) under the (?:terms of the )?gnu lesser general public licen[cs]e.*|gnu lesser general public licen[cs]e version [\d.]+, .*",
+    "lgpl-free": r".{1,100} is free software[:;,]? you can redistribute it and/or modify it under the terms of (?:version [\d.]+ of )?the gnu (?:lesser|library) general public licen[cs]e.*",
     "bsd-grant": r"redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met.*",
-    "bsd-endorse": r"(?:\W*3\W*)?neither the name of .* may be used to endorse or promote products derived from this software.*",
+    "bsd-advertise": r"(?:\W*3\W*)?all advertising materials mentioning features or use of this software must display the following acknowledge?ment.*",
+    "bsd-endorse": r"(?:\W*[34]\W*)?(?:neither )?the name of .* may (?:not )?be used to endorse or promote products derived from this software.*",
     "mpl-name": r"this source code form is subject to the terms of the mozilla public licen[cs]e, v\. ?2\.0",
-    "cc-name": r"(?:this (?:work|text|page|article|content) is )?(?:released|licensed|available) under (?:a |the )?(?:cc|creative commons) (?P<version>by(?:-(?:nc|sa|nd))*|zero|0)(?: (?P<number>[1-4]\.\d))?(?: (?:international|unported))?(?: licen[cs]e)?",
+    "cc-name": r"(?:.{1,200} (?:is|are) )?(?:released|licensed|available) under (?:an? |the )?(?:cc|creative commons) (?P<version>(?:by|attribution)(?:-(?:nc|sa|nd|non-?commercial|share-?alike|no-?deriv(?:ative)?s))*)(?: (?P<number>[1-4]\.\d))?(?: (?:international|unported|generic))?(?:(?: [a-z]+){0,3} licen[cs]e)?",
+    "cc-zero": r"(?:.{1,200} (?:is|are) )?(?:released|licensed|available) under (?:an? |the )?(?:cc|creative commons)[ -]?(?:zero|0)(?: v?(?P<number>1\.0))?(?: universal)?(?:(?: [a-z]+){0,3} licen[cs]e)?",
     "spdx": r"\W*spdx-license-identifier: (?P<version>[\w.+-]+).*",
     "reserved": r"(?:copyright .*)?all rights reserved",
 }
+#: Short forms of the conditions that Creative Commons licences are named by.
+_CONDITIONS = (
+    (re.compile(r"attribution", re.I), "by"), (re.compile(r"non-?commercial", re.I), "nc"),
+    (re.compile(r"share-?alike", re.I), "sa"), (re.compile(r"no-?deriv(?:ative)?s", re.I), "nd"),
+)
 #: Rules in order of precedence: the licence, with groups of its sentences filled in, and the sentences in a row it takes.
 RULES = (
     ("{version}", ("spdx",)),
+    ("BSD-4-Clause", ("bsd-grant", "bsd-advertise", "bsd-endorse", "as-is")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-endorse", "as-is")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-endorse")),
     ("BSD-2-Clause", ("bsd-grant", "as-is")),
@@ -46,15 +56,18 @@ RULES = (
     ("Apache-2.0", ("apache-name",)),
     ("GPL-{version}.0", ("gpl-free",)),
     ("GPL-{version}.0", ("gpl-name",)),
+    ("LGPL", ("lgpl-free",)),
     ("LGPL", ("lgpl-name",)),
     ("MPL-2.0", ("mpl-name",)),
     ("CC-{version}-{number}", ("cc-name",)),
+    ("CC0-{number}", ("cc-zero",)),
     ("All-Rights-Reserved", ("reserved",)),
 )
 _KNOWN = [(name, re.compile(pattern, re.I)) for name, pattern in SENTENCES.items()]
 _HINT = re.compile(r"licen[cs]e|permi|software|redistribut|reserved|endorse", re.I)
-#: Sentences end at a full stop or colon before white space and a capital or quote, and at blank or complete lines.
-_END = re.compile(r"(?<=[.!?;])\s+(?=[A-Z0-9\"'“(])|\n\s*\n|(?<=[.!?])\s*\n")
+#: Sentences end at a full stop or semicolon before white space and a capital, digit or quote, and at blank or complete lines.
+#: The "v." of a version ends none; the Apache notice joins two sentences by a semicolon.
+_END = re.compile(r"(?<=[.!?;])(?<!\bv\.)\s+(?=[A-Z0-9\"'“(])|(?<=;)\s+(?=you may not use)|\n\s*\n|(?<=[.!?])(?<!\bv\.)\s*\n")
 #: Comment marks that frame a licence in source code, at the start or end of a line.
 _FRAME = re.compile(r"^[ \t]*(?:[#*/;!<>-]+(?:[ \t]+|$))+|[ \t]*\*/[ \t]*$", re.M)
 
@@ -64,6 +77,12 @@ def normalise(sentence: str) -> str:
     return " ".join(sentence.split()).strip(" .;!")
 
 
+def _short(conditions: str) -> str:
+    for pattern, short in _CONDITIONS:
+        conditions = pattern.sub(short, conditions)
+    return conditions.upper()
+
+
 def known_sentences(text: str) -> list[tuple[str, dict[str, str]]]:
     """Identifier and named groups of each known licence sentence, in order."""
     found = []
@@ -85,7 +104,7 @@ def licences(text: str | None) -> tuple[list[str], list[str]]:
         for licence, rule in RULES:
             part = found[at:at + len(rule)]
             if tuple(name for name, _ in part) == rule:
-                groups = {k: v.upper() if "CC" in licence else v for _, g in part for k, v in g.items() if v}
+                groups = {k: _short(v) if "CC" in licence else v for _, g in part for k, v in g.items() if v}
                 names.append(licence.format_map({"version": "", "number": ""} | groups).rstrip("-"))
                 at += len(rule)
                 break

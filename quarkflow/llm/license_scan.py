@@ -64,7 +64,8 @@ RULES = (
     ("All-Rights-Reserved", ("reserved",)),
 )
 _KNOWN = [(name, re.compile(pattern, re.I)) for name, pattern in SENTENCES.items()]
-_HINT = re.compile(r"licen[cs]e|permi|software|redistribut|reserved|endorse", re.I)
+#: Every known sentence holds one of these, so that other text is passed over quickly.
+_HINT = re.compile(r"licen[cs]e|permi|software|redistribut|reserved|endorse|\bcc(?:\b|0)|\bcommons\b", re.I)
 #: Sentences end at a full stop or semicolon before white space and a capital, digit or quote, and at blank or complete lines.
 #: The "v." of a version ends none; the Apache notice joins two sentences by a semicolon.
 _END = re.compile(r"(?<=[.!?;])(?<!\bv\.)\s+(?=[A-Z0-9\"'“(])|(?<=;)\s+(?=you may not use)|\n\s*\n|(?<=[.!?])(?<!\bv\.)\s*\n")

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from quarkflow.llm.license_scan import licences, scan_licences
+from quarkflow.llm.license_scan import SENTENCES, known_sentences, licences, scan_licences
 
 MIT = """/* The MIT License (MIT)
  *
@@ -142,3 +142,32 @@ def test_leaves_other_texts_alone():
 def test_scans_a_table(docs, texts, no_docs):
     assert docs.select(scan_licences(F.col("text")).alias("x")).where("size(x.licences) = 0").count() == len(texts)
     assert no_docs.select(scan_licences(F.col("text"))).count() == 0
+
+
+def test_every_known_sentence_is_found_on_its_own():
+    examples = {
+        "mit-name": ["Released under the MIT License.", "This project is licensed under the terms of the MIT licence."],
+        "mit-title": ["The MIT License (MIT)"],
+        "mit-grant": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files to deal in it."],
+        "mit-notice": ["The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."],
+        "as-is": ["This software is provided 'as is'.", "This software is provided by the authors ``as is'' and without warranty."],
+        "apache-name": ["Available under the Apache License 2.0.", "The ASF licenses this file to you under the Apache License, Version 2.0."],
+        "apache-comply": ["You may not use this file except in compliance with the License."],
+        "apache-copy": ["You may obtain a copy of the License at example.org."],
+        "gpl-name": ["Distributed under the GNU General Public License v2 or later."],
+        "gpl-free": ["GNU Hello is free software: you can redistribute it and/or modify it under the terms of version 2 of the GNU General Public License."],
+        "lgpl-name": ["Released under the GNU Lesser General Public License.", "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007"],
+        "lgpl-free": ["This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library General Public License."],
+        "bsd-grant": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"],
+        "bsd-advertise": ["All advertising materials mentioning features or use of this software must display the following acknowledgment:"],
+        "bsd-endorse": ["The name of the author may not be used to endorse or promote products derived from this software."],
+        "mpl-name": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+        "cc-name": ["Released under CC BY 4.0.", "This text is available under CC BY-SA 4.0.", "Released under\nCreative\nCommons Attribution 3.0."],
+        "cc-zero": ["Released under CC0.", "Released under CC 0 1.0.", "All data are available under Creative Commons Zero."],
+        "spdx": ["SPDX-License-Identifier: MIT"],
+        "reserved": ["All rights reserved."],
+    }
+    assert examples.keys() == SENTENCES.keys()
+    for name, sentences in examples.items():
+        for sentence in sentences:
+            assert [found for found, _ in known_sentences(sentence)] == [name], sentence

@@ -33,6 +33,21 @@ def test_matches_a_plain_search(docs, texts, no_docs, length, most):
     assert r.drop_repeated_spans(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("most", [20_000, 1])
+def test_repeated_rows_are_one_document(spark, most):
+    rng = random.Random(4)
+    a, b, c, d = ("".join(rng.choices("abcdefgh ", k=400)) for _ in range(4))
+    rows = [(1, a), (1, a), (2, b + a[:200]), (2, b + a[:200]), (3, c), (3, d + "|" + c[100:300]), (None, d[:150]), (None, d[:150]), (5, None), (5, None)]
+    for parts in (1, 7):
+        docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(parts)
+        out = [(x.doc_id, bytes(x.kept).decode()) for x in r.drop_repeated_spans(docs, most_compared=most).collect()]
+        assert len(out) == len(rows)
+        assert out.count((1, a)) == out.count((2, b)) == out.count((None, d[:150])) == out.count((5, "")) == 2
+        # which of two different texts with one id comes first is open, but one copy of the shared passage stays
+        kept = sorted((text for i, text in out if i == 3), key=len)
+        assert kept in (sorted([c, d[150:] + "|"], key=len), sorted([c[:100] + c[300:], d[150:] + "|" + c[100:300]], key=len))
+
+
 def test_runs_cover_every_window_once(monkeypatch):
     monkeypatch.setattr(r, "STRETCH", 500)
     rng = random.Random(0)

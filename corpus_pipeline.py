@@ -21,16 +21,31 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return line_dedup.drop_boilerplate_lines(docs, "source").withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``key``: the id or, without one, a hash of the text that is larger than usual ids."""
+    text_key = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
+    return docs.withColumn("key", F.coalesce("doc_id", text_key))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    groups = simhash.simhash_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
+    """The document with the smallest id of each near-duplicate group, in one row.
+
+    Documents without an id are compared like others and give way to those with one.
+    Of rows that share an id, the one whose text has the smallest hash stands for it.
+    """
+    keyed = with_key(docs).withColumn("text_hash", F.xxhash64("text"))
+    first = keyed.groupBy("key").agg(F.min("text_hash").alias("text_hash"))
+    single = keyed.join(first.hint("shuffle_hash"), ["key", "text_hash"], "left_semi").dropDuplicates(["key", "text_hash"])
+    groups = simhash.simhash_groups(single, "key")
+    kept = groups.where("key = component_id").select("key")
+    return single.join(kept.hint("shuffle_hash"), "key", "left_semi").select(docs.columns)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sample with flatter shares of sources, languages and topics."""
-    drawn = source_mixing.mix_sources(docs, queries.MIX).where("sampled").select("doc_id")
-    return docs.join(drawn.hint("shuffle_hash"), "doc_id", "left_semi")
+    """A sample with flatter shares of sources, languages and topics; documents without an id are drawn by their text."""
+    keyed = with_key(docs)
+    drawn = source_mixing.mix_sources(keyed, queries.MIX, "key").where("sampled").select("key")
+    return keyed.join(drawn.hint("shuffle_hash"), "key", "left_semi").select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The whole pipeline over the small tables and over their dirty copy."""
 
+import random
+
 import pytest
 
 import corpus_pipeline
@@ -20,3 +22,17 @@ def test_stages_pass_documents_on(spark, scale):
             assert sorted(docs.columns) == sorted(columns)
             assert 0 < docs.count() <= before.count()
             assert docs.join(before, "doc_id", "left_anti").count() == 0
+
+
+def test_missing_and_repeated_ids(spark):
+    rng = random.Random(2)
+    texts = [" ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(80)) for _ in range(60)]
+    rows = [(i, texts[i]) for i in range(20)] + [(3, texts[3])] * 2 + [(None, texts[5])] + [(None, t) for t in texts[20:]] * 2
+    docs = spark.createDataFrame(
+        [(i, t, "en", "site", len(t)) for i, t in rows], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id is None, r.doc_id or 0, r.text) for r in kept) == sorted(
+        (i >= 20, i if i < 20 else 0, t) for i, t in enumerate(texts))
+    drawn = corpus_pipeline.balance_sources(spark, spark.createDataFrame(kept, docs.schema), "").collect()
+    unnamed = sum(r.doc_id is None for r in drawn)
+    assert 0 < unnamed < 40 and len({r.text for r in drawn}) == len(drawn)

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from quarkflow.session import checkpoint_root
 
 BUCKETS = 64
+#: Profiles per partition while topics are learned, about 10 MB.
+PART_ROWS = 20_000
 
 
 def word_profile(text: str | None) -> tuple[int, np.ndarray]:
@@ -33,17 +35,19 @@ def _profiles(texts: pa.Array) -> pa.Array:
     return pa.array([word_profile(t.as_py())[1].tolist() for t in texts], pa.list_(pa.float64()))
 
 
-def learn_topics(docs: DataFrame, id_col: str, text_col: str, topics: int = 8, sample_rows: int = 5_000) -> np.ndarray:
-    """Topic centres from k-means over at most ``sample_rows`` documents, chosen by a hash of their id."""
-    chosen = docs.select(F.col(id_col).alias("id")).orderBy(F.xxhash64("id"), "id").limit(sample_rows)
-    sample = (
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-        .join(F.broadcast(chosen.distinct()), "id").orderBy("id")
-        .select(array_to_vector(F.arrow_udf(_profiles, "array<double>")("text")).alias("features")).checkpoint()
-    )
-    if sample.isEmpty():
+def learn_topics(docs: DataFrame, id_col: str, text_col: str, topics: int = 8) -> np.ndarray:
+    """Topic centres from k-means over all documents with words."""
+    texts = docs.select(F.xxhash64(id_col, text_col).alias("place"), F.col(text_col).alias("text")).where(F.col("text").rlike(r"\S"))
+    rows = texts.count()
+    if not rows:
         return np.zeros((1, BUCKETS))
-    return np.array(KMeans(k=topics, seed=7, maxIter=10).fit(sample).clusterCenters())
+    # the first centres depend on the order of rows, so partitions follow from the rows alone
+    profiles = (
+        texts.select("place", F.arrow_udf(_profiles, "array<double>")("text").alias("profile"))
+        .repartition(1 + rows // PART_ROWS, "place").sortWithinPartitions("place")
+        .select(array_to_vector("profile").alias("features"))
+    )
+    return np.array(KMeans(k=topics, seed=7, maxIter=10).fit(profiles).clusterCenters())
 
 
 def tokens_and_topic(text: Column, centres: np.ndarray) -> Column:

@@ -2,6 +2,7 @@ import math
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from quarkflow.llm import source_mixing as m
 
@@ -42,3 +43,11 @@ def test_odd_rows(docs, no_docs, texts):
         assert (r.topic is None) == (r.n_tokens == 0) and 0 <= r.probability <= 1
         assert r.n_tokens or not r.sampled
     assert m.mix_sources(no_docs, {"source": 0.5, "topic": 1.0}).count() == 0
+
+
+def test_topics_are_learned_from_all_documents(spark):
+    # one document in 6,001 has words of its own; only a fit over all of them can give it a centre
+    rare = spark.range(6_001).orderBy(F.xxhash64("id").desc()).first().id
+    rows = spark.range(6_001).selectExpr("id AS doc_id", f"IF(id = {rare}, 'quark', 'lepton') AS text")
+    centres = m.learn_topics(rows, "doc_id", "text", topics=2)
+    assert min(np.abs(centres - m.word_profile("quark")[1]).sum(axis=1)) < 1e-9

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarkflow.llm import (
-    byte_bpe, exact_dedup, license_scan, line_dedup, quality_rules, repeated_spans, sharding, simhash, source_mixing, token_files,
+    byte_bpe, exact_dedup, lexical_search, license_scan, line_dedup, minhash, quality_rules, repeated_spans, sharding, simhash, source_mixing, token_files,
 )
 from quarkflow.session import scratch_dir
 from quarkflow.tables import read_table
@@ -96,3 +96,14 @@ def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences that each document names."""
     docs = read_table(spark, tables_dir, "documents")
     return docs.select("doc_id", license_scan.scan_licences(F.col("text")).alias("found")).select("doc_id", "found.*")
+
+
+def similar_shingle_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share most of their word shingles; the first of each stays."""
+    return minhash.minhash_groups(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that rank highest for each benchmark item."""
+    docs, items = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    return lexical_search.rank_documents(docs, items, "item_id")

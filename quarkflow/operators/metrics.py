@@ -5,10 +5,10 @@ scoring runs at once.
 
 Rank areas (ROC area, trapezoid PR area, average precision) need running sums
 of positives and negatives in descending score order.  A window over a whole
-group would put one model's rows in a single task, so the distinct scores of
-each group are cut into score-quantile buckets: bucket totals give each bucket
-its starting sums (a table of groups x buckets rows), and the running sums
-are then taken inside each bucket in parallel.
+group would put one model's rows in a single task, so the distinct scores are
+cut into ranges, as many as their number asks for: the totals of each range give
+its starting sums, and the running sums are then taken inside each range in
+parallel.
 
 Metrics also accept a ``weight`` column, so several of them can share one
 pre-counted table of (group, score, label, prediction, rows) instead of each
@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarkflow.functions import f1 as f1fn
+from quarkflow.session import checkpoint_root
 
-# Score buckets per group for the rank areas: a power of two keeps the binary
+# Score buckets per group for down-sampled curves: a power of two keeps the binary
 # search over the 127 bucket bounds balanced.
 DEFAULT_SCORE_BUCKETS = 128
 
@@ -77,37 +78,58 @@ def score_buckets(df: DataFrame, group_cols: list[str], label: str, score: str,
         .drop("_bounds")
     totals = bucketed.groupBy(*g, "_k").agg(F.sum("_p").alias("_bp"),
                                             F.sum("_q").alias("_bq"))
+    return bucketed, _bucket_starts(totals, g)
+
+
+def _bucket_starts(totals: DataFrame, g: list[str]) -> DataFrame:
+    """Each bucket's start from bucket totals ``_bp`` and ``_bq``; see ``score_buckets``."""
     higher = Window.partitionBy(*g).orderBy(F.col("_k").desc()).rowsBetween(
         Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*g)
-    starts = totals.select(
+    return totals.select(
         *g, "_k", "_bp", "_bq",
         F.coalesce(F.sum("_bp").over(higher), F.lit(0)).alias("_p0"),
         F.coalesce(F.sum("_bq").over(higher), F.lit(0)).alias("_q0"),
         F.sum("_bp").over(whole).alias("_tot_p"),
         F.sum("_bq").over(whole).alias("_tot_q"))
-    return bucketed, starts
+
+
+def score_ranges(df: DataFrame, group_cols: list[str], label: str, score: str,
+                 buckets: int | None = None, weight: str | None = None) -> DataFrame:
+    """``score_groups`` with the range of scores ``_k`` that each row falls in.
+
+    The distinct (group, score) pairs are range-partitioned, so ranges hold
+    about equal numbers of them.  Their number follows from the data's size, as
+    that of other shuffled partitions does, unless ``buckets`` is given.  The
+    rows are stored, which fixes the ranges.
+    """
+    checkpoint_root(df.sparkSession)
+    keys = [*group_cols, "_s"]
+    points = score_groups(df, group_cols, label, score, weight)
+    ranged = points.repartitionByRange(*keys) if buckets is None else \
+        points.repartitionByRange(buckets, *keys)
+    return ranged.withColumn("_k", F.spark_partition_id()).checkpoint()
 
 
 def running_counts(df: DataFrame, group_cols: list[str], label: str, score: str,
-                   buckets: int = DEFAULT_SCORE_BUCKETS, accuracy: int = 10000,
-                   weight: str | None = None) -> DataFrame:
+                   buckets: int | None = None, weight: str | None = None) -> DataFrame:
     """Per (group, distinct score), highest first: counts and running counts.
 
     Columns: group, ``_s``, ``_p``/``_q`` (positives/negatives at the score),
     ``_cp``/``_cq`` (running sums through the score, as doubles) and
     ``_tot_p``/``_tot_q`` (group totals).  Running sums are taken inside
-    score buckets and offset by the bucket's start, so no task sees a whole
+    ranges of scores and offset by the range's start, so no task sees a whole
     group.
     """
     g = list(group_cols)
-    bucketed, starts = score_buckets(df, g, label, score, buckets, accuracy, weight)
-    starts = starts.drop("_bp", "_bq")
+    ranged = score_ranges(df, g, label, score, buckets, weight)
+    totals = ranged.groupBy(*g, "_k").agg(F.sum("_p").alias("_bp"), F.sum("_q").alias("_bq"))
+    starts = _bucket_starts(totals, g).drop("_bp", "_bq")
     running = Window.partitionBy(*g, "_k").orderBy(F.col("_s").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    within = bucketed.select(*g, "_k", "_s", "_p", "_q",
-                             F.sum("_p").over(running).alias("_rp"),
-                             F.sum("_q").over(running).alias("_rq"))
+    within = ranged.select(*g, "_k", "_s", "_p", "_q",
+                           F.sum("_p").over(running).alias("_rp"),
+                           F.sum("_q").over(running).alias("_rq"))
     return (within.join(starts, g + ["_k"])
             .select(*g, "_s", "_p", "_q",
                     (F.col("_p0") + F.col("_rp")).cast("double").alias("_cp"),
@@ -179,8 +201,8 @@ def efficiency_at_background(df: DataFrame, group_cols: list[str], label: str =
 
 
 def rank_areas(df: DataFrame, group_cols: list[str], label: str = "label",
-               score: str = "score", buckets: int = DEFAULT_SCORE_BUCKETS,
-               accuracy: int = 10000, weight: str | None = None) -> DataFrame:
+               score: str = "score", buckets: int | None = None,
+               weight: str | None = None) -> DataFrame:
     """Exact rank areas per group, tied scores grouped together.
 
     Groups of equal score are visited highest first.  With ``p``/``q`` a
@@ -198,9 +220,9 @@ def rank_areas(df: DataFrame, group_cols: list[str], label: str = "label",
     """
     if not group_cols:
         return rank_areas(df.withColumn("_all", F.lit(0)), ["_all"], label, score,
-                          buckets, accuracy, weight).drop("_all")
+                          buckets, weight).drop("_all")
     g = list(group_cols)
-    steps = running_counts(df, g, label, score, buckets, accuracy, weight)
+    steps = running_counts(df, g, label, score, buckets, weight)
     prec = F.try_divide(F.col("_cp"), F.col("_cp") + F.col("_cq"))
     prev_cp = F.col("_cp") - F.col("_p")
     prev_cq = F.col("_cq") - F.col("_q")

@@ -9,15 +9,18 @@ storage or checkpointed, so it stays valid after cached inputs are released.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quarkflow.functions.draws import SAMPLE, keyed_uniform
 from quarkflow.operators import layout
 from quarkflow.operators import metrics as M
+from quarkflow.operators.cleaning import clean_events
 from quarkflow.operators.features import (
     RAW_VECTOR,
     SCALED_VECTOR,
@@ -26,7 +29,7 @@ from quarkflow.operators.features import (
 )
 from quarkflow.operators.models import TREE_MEMORY_MB, model_pipeline, score
 from quarkflow.operators.sampling import sample_exact_n, stratified_split, train_test
-from quarkflow.plans.events import SAMPLE_FRACTION, TRAIN_FRACTION, clean, sampled
+from quarkflow.plans.events import SAMPLE_FRACTION, TRAIN_FRACTION, clean, events, sampled
 from quarkflow.plans.records import summary_rows
 from quarkflow.plans.training import MODELS, fit_models, split_rows
 from quarkflow.schema import EVENT_KEY, FEATURES, LABEL
@@ -73,43 +76,64 @@ def compare_models(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return stored
 
 
+def side_by_side(settings: list[Row], slots: int) -> list[list[Row]]:
+    """Groups of settings whose ``cores`` fit into ``slots`` together; one that needs more runs alone."""
+    groups: list[list[Row]] = []
+    free = 0
+    for setting in sorted(settings, key=lambda s: s["cores"]):
+        if not groups or setting["cores"] > free:
+            groups.append([])
+            free = slots
+        groups[-1].append(setting)
+        free -= setting["cores"]
+    return groups
+
+
 def training_sweep(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                    run_id: str | None = None) -> DataFrame:
     """Refit boosted trees for each sweep setting; fit and evaluation wall times and ROC area.
 
     For each setting the keyed sample of its fraction is split, both sides
     are spread over the setting's partition count and cached, and only then
-    is the clock started.  Runs share the caller's session, so ``master`` is
-    the session's and ``cores`` records the setting as given.
+    is the clock started.  The timed jobs read the cached partitions in
+    ``cores`` tasks, so they take up that many task slots whatever the cluster
+    offers; settings run side by side while there are slots for all of them.
+    Runs share the caller's session, so ``master`` is the session's.
     """
     out = out_dir or scratch_dir(spark, "sweep")
     rid = run_id or new_run_id()
     settings = read_table(spark, tables_dir, "sweep_settings").orderBy("setting_id").collect()
-    master = spark.sparkContext.master
+    master, slots = spark.sparkContext.master, spark.sparkContext.defaultParallelism
     # Clean rows of the largest sample, built once; a smaller keyed sample is
     # a subset of a larger one, so each setting only filters it.
     largest = max(float(s["sample_fraction"]) for s in settings)
     pool = persist_result(sampled(spark, tables_dir, largest)
                           .select(EVENT_KEY, LABEL, *FEATURES)
                           .withColumn("_u", keyed_uniform(EVENT_KEY, SAMPLE)))
-    results = []
-    for s in settings:
+
+    def run(s: Row) -> tuple:
         rows = pool.where(F.col("_u") < float(s["sample_fraction"])).drop("_u")
         train, test = train_test(rows, EVENT_KEY, TRAIN_FRACTION)
+        cores = int(s["cores"])
         with layout.balanced_cache(train, test,
                                    num_partitions=int(s["shuffle_partitions"])) as (tr, te):
             pipeline = fit_pipeline_gbt()
             start = time.perf_counter()
-            model = pipeline.fit(tr)
+            model = pipeline.fit(tr.coalesce(cores))
             fit_seconds = time.perf_counter() - start
             start = time.perf_counter()
-            scored = score(model, te, [LABEL]).withColumn("_g", F.lit(1))
-            auc = M.rank_areas(scored, ["_g"], LABEL, "raw_margin").first()["auc_roc"]
+            area = BinaryClassificationEvaluator(labelCol=LABEL, numBins=0)
+            auc = area.evaluate(model.transform(te.coalesce(cores)))
             eval_seconds = time.perf_counter() - start
-        results.append((s["setting_id"], s["experiment"], s["cores"], s["shuffle_partitions"],
-                        float(s["sample_fraction"]), master, fit_seconds, eval_seconds, auc))
+        return (s["setting_id"], s["experiment"], s["cores"], s["shuffle_partitions"],
+                float(s["sample_fraction"]), master, fit_seconds, eval_seconds, auc)
+
+    results = []
+    for group in side_by_side(settings, slots):
+        with ThreadPoolExecutor(max_workers=len(group)) as threads:
+            results += threads.map(run, group)
     report = records_frame(
-        spark, results, "setting_id int, experiment string, cores int, shuffle_partitions int, "
+        spark, sorted(results), "setting_id int, experiment string, cores int, shuffle_partitions int, "
                  "sample_fraction double, master string, fit_seconds double, "
                  "eval_seconds double, auc_roc double")
     csv_report_write(report.withColumn("run_id", F.lit(rid)), f"{out}/sweep_{rid}")
@@ -136,6 +160,16 @@ def _baseline_pipelines(spark: SparkSession, n_train: int) -> dict[str, Pipeline
     return {"baseline_logreg": logreg, "baseline_random_forest": forest}
 
 
+def chosen_rows(records: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Clean rows of the events in ``chosen`` with its other columns.
+
+    Records of other events are dropped before the latest versions are looked
+    for, so only the chosen ones' features are moved.
+    """
+    kept = records.join(chosen.select(EVENT_KEY), EVENT_KEY, "left_semi")
+    return clean_events(kept).select(EVENT_KEY, LABEL, *FEATURES).join(chosen, EVENT_KEY)
+
+
 def baseline_models(spark: SparkSession, tables_dir: str, n: int = 300000,
                     test_size: float = 0.2, threshold: float = 0.5,
                     out_dir: str | None = None, run_id: str | None = None) -> DataFrame:
@@ -148,14 +182,13 @@ def baseline_models(spark: SparkSession, tables_dir: str, n: int = 300000,
     """
     out = out_dir or scratch_dir(spark, "baseline")
     rid = run_id or new_run_id()
-    rows = clean(spark, tables_dir).select(EVENT_KEY, LABEL, *FEATURES)
     # Rank and split only the narrow (key, label) rows, then cut the lineage
     # so the feature join starts from a stored assignment.
-    picked = sample_exact_n(rows.select(EVENT_KEY, LABEL), n, EVENT_KEY)
+    picked = sample_exact_n(clean(spark, tables_dir).select(EVENT_KEY, LABEL), n, EVENT_KEY)
     assignment = persist_result(
         stratified_split(picked.select(EVENT_KEY, LABEL), LABEL, EVENT_KEY, test_size)
         .select(EVENT_KEY, "split"))
-    split = rows.join(assignment, EVENT_KEY)
+    split = chosen_rows(events(spark, tables_dir), assignment)
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
     results = []

@@ -63,17 +63,20 @@ def json_records_scan(spark: SparkSession, folder: str, schema: T.StructType = R
 
     Each file is read whole, so an indented object spanning many lines is one
     record.  Returns (records with their relative ``path``, unparsable files as
-    ``path`` and raw ``content``).  Files of no bytes are passed
-    over.  An empty folder gives empty tables with these schemas; a missing
-    folder is an error.
+    ``path`` and raw ``content``).  An empty folder gives empty tables with
+    these schemas; a missing folder is an error.
     """
-    files = (spark.read.format("binaryFile")
+    found = (spark.read.format("binaryFile")
              .option("pathGlobFilter", name_filter)
              .option("recursiveFileLookup", True)
-             .load(folder)
-             .select(_relative_path(F.col("_metadata.file_path"), folder).alias("path"),
-                     F.col("content").cast("string").alias("content")))
-    return parse_records(files, "content", schema)
+             .load(folder))
+    files = found.select(_relative_path(F.col("_metadata.file_path"), folder).alias("path"),
+                         F.col("content").cast("string").alias("content"))
+    # reading passes over files of no bytes, which only the listing shows
+    listed = spark.createDataFrame([(f,) for f in found.inputFiles()], "file string") \
+        .select(_relative_path(F.col("file"), folder).alias("path"))
+    whole = listed.join(files, "path", "left").withColumn("content", F.coalesce("content", F.lit("")))
+    return parse_records(whole, "content", schema)
 
 
 def json_records_write(df: DataFrame, store: str,

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import struct
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -19,17 +20,10 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quarkflow.llm.pieces import PieceEncoder
+from quarkflow.llm.pieces import BYTE_TO_CHAR, CHAR_TO_BYTE, PieceEncoder, to_alphabet
 
 #: How this vocabulary's texts are split before merging: contractions, words, numbers, signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: One printable character for each byte: itself where it is visible, else the next free one from U+0100.
-_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_HIDDEN = [b for b in range(256) if b not in _VISIBLE]
-BYTE_TO_CHAR = {b: chr(b) for b in _VISIBLE} | {b: chr(256 + i) for i, b in enumerate(_HIDDEN)}
-CHAR_TO_BYTE = {c: b for b, c in BYTE_TO_CHAR.items()}
-
-
 def read_ranks(path: str) -> list[bytes]:
     """The tokens of a rank file (base64 token, space, rank on each line) in rank order."""
     with open(path, "rb") as lines:
@@ -73,32 +67,33 @@ def model_bytes(tokens: list[bytes]) -> bytes:
 
 
 class ByteBpe:
-    """Encoder and decoder for one rank file."""
+    """Encoder for one rank file."""
 
     def __init__(self, path: str):
         tokens = read_ranks(path)
         self._model = sentencepiece.SentencePieceProcessor(model_proto=model_bytes(tokens))
-        self._bytes = [
-            bytes(CHAR_TO_BYTE[c] for c in self._model.id_to_piece(i)) for i in range(len(tokens))]
         self._split = regex.compile(SPLIT)
-        self._pieces = PieceEncoder(self._encode_pieces, memory=96 << 20)
+        self._pieces = PieceEncoder(self._encode_words, memory=64 << 20)
+
+    def _encode_words(self, words: list[tuple[str, bool]]) -> list[bytes]:
+        parts = [[word] if simple else self._split.findall(word) for word, simple in words]
+        ids = iter(self._model.encode([to_alphabet(w) for ws in parts for w in ws], num_threads=1))
+        return [array("i", [i for _ in ws for i in next(ids)]).tobytes() for ws in parts]
 
-    def _encode_pieces(self, pieces: list[str]) -> list[list[int]]:
-        words = [self._split.findall(p) for p in pieces]
-        mapped = [w.encode().decode("latin-1").translate(BYTE_TO_CHAR) for ws in words for w in ws]
-        ids = iter(self._model.encode(mapped, num_threads=1))
-        return [[i for _ in ws for i in next(ids)] for ws in words]
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        return list(self._pieces.batches(texts))
 
-    def encode(self, text: str | None) -> np.ndarray:
-        return self._pieces.ids(text or "")
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self._bytes.__getitem__, ids))
+def piece_bytes(path: str) -> list[bytes]:
+    """The bytes of each token id, mapped back from the model's pieces."""
+    tokens = read_ranks(path)
+    model = sentencepiece.SentencePieceProcessor(model_proto=model_bytes(tokens))
+    return [bytes(CHAR_TO_BYTE[c] for c in model.id_to_piece(i)) for i in range(len(tokens))]
 
 
-@lru_cache(maxsize=1)
-def _codec(path: str) -> ByteBpe:
-    return ByteBpe(path)
+# encoding and decoding may run in processes of their own, so neither holds what only the other needs
+_encoder = lru_cache(maxsize=1)(ByteBpe)
+_decoder = lru_cache(maxsize=1)(piece_bytes)
 
 
 def encode(text: Column, rank_file: str) -> Column:
@@ -108,7 +103,7 @@ def encode(text: Column, rank_file: str) -> Column:
     """
 
     def of(texts: pa.Array) -> pa.Array:
-        ids = [_codec(rank_file).encode(t.as_py()) for t in texts]
+        ids = _encoder(rank_file).encode(texts)
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.array([], np.int32)])))
 
@@ -119,6 +114,7 @@ def decode(ids: Column, rank_file: str) -> Column:
     """The bytes that each array of token ids stands for; null for null."""
 
     def of(lists: pa.Array) -> pa.Array:
-        return pa.array([_codec(rank_file).decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in lists], pa.binary())
+        token = _decoder(rank_file).__getitem__
+        return pa.array([b"".join(map(token, x.values.to_numpy().tolist())) if x.is_valid else None for x in lists], pa.binary())
 
     return F.arrow_udf(of, "binary")(ids)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import io
 import os
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from quarkflow.llm.pieces import PieceEncoder
+from quarkflow.llm.pieces import PieceEncoder, to_alphabet
 from quarkflow.session import checkpoint_root, local_path
 
 
@@ -115,16 +116,13 @@ def _encoder(path: str) -> tuple[PieceEncoder, int]:
     tokenizer = Tokenizer.from_file(path)
     if tokenizer.normalizer is not None or not isinstance(tokenizer.pre_tokenizer, ByteLevel):
         raise ValueError(f"{path} is not a plain byte-level tokenizer")
-    split = tokenizer.pre_tokenizer.pre_tokenize_str
+    split, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
 
-    @lru_cache(maxsize=1 << 18)
-    def merge(word: str) -> list[int]:
-        return [token.id for token in tokenizer.model.tokenize(word)]
+    def encode_word(word: str, simple: bool) -> bytes:
+        parts = [to_alphabet(word)] if simple else [part for part, _ in split(word)]
+        return array("i", [token.id for part in parts for token in merge(part)]).tobytes()
 
-    def encode(pieces: list[str]) -> list[list[int]]:
-        return [[i for word, _ in split(piece) for i in merge(word)] for piece in pieces]
-
-    return PieceEncoder(encode, memory=192 << 20), 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
+    return PieceEncoder(lambda words: [encode_word(w, s) for w, s in words], memory=96 << 20), 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
 
 
 def write_token_files(
@@ -150,8 +148,8 @@ def write_token_files(
         counts: list[int] = []
         with store.open_output_stream(inner + ".ids") as out:
             for batch in batches:
-                for key, text in zip(batch["id"].to_pylist(), batch["text"]):
-                    ids = np.append(encoder.ids(text.as_py() or ""), end_id)
+                for key, ids in zip(batch["id"].to_pylist(), encoder.batches(batch["text"])):
+                    ids = np.append(ids, end_id)
                     out.write(ids.astype(f"<u{width}").tobytes())
                     keys.append(key)
                     counts.append(len(ids))

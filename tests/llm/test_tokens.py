@@ -3,6 +3,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -35,8 +36,9 @@ def test_every_token_and_byte(encoding):
     codec = byte_bpe.ByteBpe(RANKS)
     texts = [t.decode() for t in byte_bpe.read_ranks(RANKS) if t.decode("utf-8", "ignore").encode() == t]
     texts += ["".join(map(chr, range(n, n + 256))) for n in range(0, 0x3000, 256)] + [" a  b　 c \x1c d\x85 e", "\n \n  x"]
-    for text in texts:
-        assert codec.encode(text).tolist() == encoding.encode_ordinary(text), repr(text)
+    texts += ["One.\nTwo, three!? Four\n5", ".\n", "a\n\nb c.", "x .y 's it's O'Neil", "Größe:\nÉté;à"]
+    for text, ids in zip(texts, codec.encode(pa.array(texts))):
+        assert ids.tolist() == encoding.encode_ordinary(text), repr(text)
 
 
 def test_rejects_ranks_with_gaps(scratch):

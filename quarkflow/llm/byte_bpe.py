@@ -92,8 +92,14 @@ def piece_bytes(path: str) -> list[bytes]:
 
 
 # encoding and decoding may run in processes of their own, so neither holds what only the other needs
-_encoder = lru_cache(maxsize=1)(ByteBpe)
-_decoder = lru_cache(maxsize=1)(piece_bytes)
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> ByteBpe:
+    return ByteBpe(path)
+
+
+@lru_cache(maxsize=1)
+def _decoder(path: str) -> list[bytes]:
+    return piece_bytes(path)
 
 
 def encode(text: Column, rank_file: str) -> Column:

@@ -1,12 +1,13 @@
 """Mix sources to target weights: rake token weights to several marginals, then sample.
 
-Iterative proportional fitting scales the token weight of every (source,
+Iterative proportional fitting scales the tokens to draw from every (source,
 language, topic) cell until each marginal has its target shares.  A document's
-chance of being drawn is its cell's weight per token.
+chance of being drawn is its cell's share of tokens to draw.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from zlib import crc32
 
@@ -14,13 +15,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarkflow.session import checkpoint_root
 
+_LOG = logging.getLogger(__name__)
+_PROFILE = "struct<n_tokens:bigint, profile:array<double>>"
 BUCKETS = 64
-#: Profiles per partition while topics are learned, about 10 MB.
+#: Profiles in a partition, about 10 MB.
 PART_ROWS = 20_000
 
 
@@ -32,76 +35,89 @@ def word_profile(text: str | None) -> tuple[int, np.ndarray]:
 
 
 def _profiles(texts: pa.Array) -> pa.Array:
-    return pa.array([word_profile(t.as_py())[1].tolist() for t in texts], pa.list_(pa.float64()))
+    """Number of words and profile of each text."""
+    found = [word_profile(t.as_py()) for t in texts]
+    return pa.StructArray.from_arrays(
+        [pa.array([n for n, _ in found], pa.int64()), pa.array([p.tolist() for _, p in found], pa.list_(pa.float64()))], ["n_tokens", "profile"])
 
 
-def learn_topics(docs: DataFrame, id_col: str, text_col: str, topics: int = 8) -> np.ndarray:
-    """Topic centres from k-means over all documents with words."""
-    texts = docs.select(F.xxhash64(id_col, text_col).alias("place"), F.col(text_col).alias("text")).where(F.col("text").rlike(r"\S"))
-    rows = texts.count()
-    if not rows:
-        return np.zeros((1, BUCKETS))
-    # the first centres depend on the order of rows, so partitions follow from the rows alone
-    profiles = (
-        texts.select("place", F.arrow_udf(_profiles, "array<double>")("text").alias("profile"))
-        .repartition(1 + rows // PART_ROWS, "place").sortWithinPartitions("place")
-        .select(array_to_vector("profile").alias("features"))
-    )
-    return np.array(KMeans(k=topics, seed=7, maxIter=10).fit(profiles).clusterCenters())
-
-
-def tokens_and_topic(text: Column, centres: np.ndarray) -> Column:
-    """Struct of ``n_tokens`` (words) and ``topic`` (nearest centre; null for a text without words)."""
-
-    def of(texts: pa.Array) -> pa.Array:
-        tokens, topics = [], []
-        for t in texts:
-            n, profile = word_profile(t.as_py())
-            tokens.append(n)
-            topics.append(int(np.argmin(((centres - profile) ** 2).sum(axis=1))) if n else None)
-        return pa.StructArray.from_arrays([pa.array(tokens, pa.int64()), pa.array(topics, pa.int32())], ["n_tokens", "topic"])
-
-    return F.arrow_udf(of, "struct<n_tokens:bigint, topic:int>").asNondeterministic()(text)
+def learn_topics(profiles: DataFrame, topics: int = 8) -> DataFrame:
+    """``profiles`` with a ``topic`` by k-means over all rows that have words; null for the others.
 
-
-def _wanted(cells: DataFrame, name: str, target: float | Mapping[str, float]) -> DataFrame:
-    """Wanted weight of each value of a marginal, up to a common factor."""
-    seen = cells.groupBy(name).agg(F.sum("tokens").alias("seen"))
+    Fewer rows than ``topics`` make a topic each.  Column ``profile`` is dropped.
+    """
+    rows = profiles.where("n_tokens > 0").count()
+    if min(rows, topics) < 2:
+        return profiles.drop("profile").withColumn("topic", F.when(F.col("n_tokens") > 0, 0))
+    packed = profiles.withColumn("features", array_to_vector("profile")).drop("profile")
+    model = KMeans(k=min(rows, topics), seed=7, maxIter=10, predictionCol="nearest").fit(packed.where("n_tokens > 0"))
+    return model.transform(packed).withColumn("topic", F.when(F.col("n_tokens") > 0, F.col("nearest"))).drop("features", "nearest")
+
+
+def filling_scale(rows: DataFrame, room: str, want: str, total: float) -> float:
+    """The scale at which the sum of ``min(room, scale * want)`` is ``total``, or where all rooms are full."""
+    scale = 0.0
+    while True:
+        full = F.col(want) * scale >= F.col(room)
+        held, rest = rows.agg(F.sum(F.when(full, F.col(room)).otherwise(0.0)), F.sum(F.when(~full, F.col(want)))).first()
+        if not rest or (total - held) / rest <= scale * (1 + 1e-12):
+            return scale
+        scale = (total - held) / rest
+
+
+def _wanted(cells: DataFrame, name: str, target: float | Mapping[str, float], total: float, drawn: float) -> DataFrame:
+    """Tokens to draw for each value of a marginal: in proportion to its target, but no more than it has room for."""
+    seen = cells.groupBy(F.col(name).alias("value")).agg(F.sum("tokens").cast("double").alias("seen"), F.sum("room").alias("room"))
     if isinstance(target, Mapping):
         shares = F.create_map(*(F.lit(x) for pair in target.items() for x in pair))
-        total = cells.agg(F.sum("tokens")).first()[0] or 1
-        wanted = F.coalesce(shares[F.col(name).cast("string")], F.col("seen") / total)
+        seen = seen.withColumn("want", F.coalesce(shares[F.col("value").cast("string")], F.col("seen") / total))
     else:
-        wanted = F.pow("seen", F.lit(float(target)))
-    return seen.select(F.col(name).alias("value"), wanted.alias(f"wanted_{name}"))
+        seen = seen.withColumn("want", F.pow("seen", F.lit(float(target))))
+    seen = seen.checkpoint()
+    scale = filling_scale(seen, "room", "want", drawn)
+    return seen.select("value", F.least("room", F.col("want") * scale).alias(f"wanted_{name}"))
 
 
 def rake(
-    cells: DataFrame, targets: Mapping[str, float | Mapping[str, float]], tolerance: float = 0.001, most_rounds: int = 40,
+    cells: DataFrame, targets: Mapping[str, float | Mapping[str, float]], sample_share: float | None = None, tolerance: float = 0.001,
 ) -> DataFrame:
-    """``cells`` with a ``weight`` whose marginals have the target shares.
+    """``cells`` with a ``weight``, the tokens wanted from each, so that marginals have the target shares.
 
     ``cells`` has one row per combination, with its ``tokens``.  A target is a
     map from values to shares (values it leaves out keep the share they have),
     or an exponent that flattens the shares found: 1 leaves them, 0 makes them
-    equal.  Null is a value like any other.  Stops once every marginal is within
-    ``tolerance`` of its target, or after ``most_rounds``: targets may contradict
-    each other where combinations are missing.
+    equal.  Null is a value like any other.  With ``sample_share``, weights add up to
+    that share of all tokens and no cell gives more than it has: a value that is
+    wanted more often is taken whole, and the others share the rest in proportion to
+    their targets.  Every round scales each marginal in turn.  Rounds
+    end once all marginals are within ``tolerance``, or when they come no closer
+    because targets contradict each other; a warning then says how far off they are.
     """
     checkpoint_root(cells.sparkSession)
-    out = cells.where("tokens > 0").withColumn("weight", F.col("tokens").cast("double"))
+    share = 1.0 if sample_share is None else float(sample_share)
+    room = F.lit(float("inf")) if sample_share is None else F.col("tokens").cast("double")
+    held = cells.where("tokens > 0").withColumn("weight", F.col("tokens") * share).withColumn("room", room).checkpoint()
+    total = held.agg(F.sum("tokens")).first()[0] or 0
+    out = held
     for name, target in targets.items():
-        wanted = _wanted(cells.where("tokens > 0"), name, target)
-        out = out.join(wanted, F.col(name).eqNullSafe(F.col("value"))).drop("value")
+        out = out.join(_wanted(held, name, target, total, total * share), F.col(name).eqNullSafe(F.col("value"))).drop("value")
     out = out.checkpoint()
-    for _ in range(most_rounds):
+    before = np.inf
+    while True:
         for name in targets:
-            scale = F.col(f"wanted_{name}") / F.sum("weight").over(Window.partitionBy(name))
-            out = out.withColumn(f"scale_{name}", scale).withColumn("weight", F.col("weight") * F.col(f"scale_{name}"))
+            factor = F.col(f"wanted_{name}") / F.sum("weight").over(Window.partitionBy(name))
+            out = out.withColumn(f"factor_{name}", factor).withColumn(
+                "weight", F.least("room", F.col("weight") * F.col(f"factor_{name}")))
         out = out.checkpoint()
-        spread = out.agg(*(F.max(f"scale_{n}") / F.min(f"scale_{n}") for n in targets)).first()
-        if all(s is None or s <= 1 + tolerance for s in spread):
+        worst = out.agg(*(F.max(F.abs(F.col(f"factor_{name}") - 1)) for name in targets)).first()
+        off = max((w or 0.0 for w in worst), default=0.0)
+        if off <= tolerance:
+            break
+        if off > 0.95 * before:
+            _LOG.warning("Targets cannot all be met; the furthest values are off by %s",
+                         ", ".join(f"{100 * w:.1f} % ({name})" for name, w in zip(targets, worst)))
             break
+        before = off
     return out.select(*cells.columns, "weight")
 
 
@@ -112,22 +128,23 @@ def mix_sources(
     """One row per document: id, target columns, ``n_tokens``, ``probability`` and ``sampled``.
 
     ``targets`` names columns of ``docs``, or ``topic``, which is learned from
-    the texts.  About ``sample_share`` of all tokens is drawn.  A cell wanted
-    more than ``1 / sample_share`` times as often as it occurs is taken whole.
-    Texts without words carry no tokens to weigh and are not sampled.  The draw
-    depends on id and seed alone.
+    the texts.  About ``sample_share`` of all tokens is drawn; see :func:`rake` for
+    values that are wanted more often than they occur.  Texts without words carry
+    no tokens to weigh and are not sampled.  The draw depends on id and seed alone,
+    so rows that share an id, or have none, are drawn or left together within a cell.
     """
     checkpoint_root(docs.sparkSession)
-    centres = learn_topics(docs, id_col, text_col, topics)
     columns = [name for name in targets if name != "topic"]
-    measured = docs.select(
-        F.col(id_col).alias("id"), *columns, tokens_and_topic(F.col(text_col), centres).alias("t"),
-    ).select("id", *columns, "t.topic", "t.n_tokens").checkpoint()
-    cells = rake(measured.groupBy(*targets).agg(F.sum("n_tokens").alias("tokens")), targets)
-    total = cells.agg(F.sum("tokens") / F.sum("weight")).first()[0] or 0.0
-    chance = cells.select(
-        *(F.col(name).alias(f"cell_{name}") for name in targets),
-        F.least(F.lit(1.0), F.col("weight") / F.col("tokens") * F.lit(total * sample_share)).alias("chance"))
+    rows = docs.select(F.col(id_col).alias("id"), *columns, F.col(text_col).alias("text"))
+    parts = 1 + rows.count() // PART_ROWS
+    # the first centres depend on the order of rows, so partitions follow from the rows alone
+    profiles = (
+        rows.select("id", *columns, F.xxhash64("id", "text").alias("place"), F.arrow_udf(_profiles, _PROFILE).asNondeterministic()("text").alias("p"))
+        .select("id", *columns, "place", "p.*").repartition(parts, "place").sortWithinPartitions("place").drop("place").checkpoint()
+    )
+    measured = learn_topics(profiles, topics).select("id", *columns, "topic", "n_tokens")
+    cells = rake(measured.groupBy(*targets).agg(F.sum("n_tokens").alias("tokens")), targets, sample_share)
+    chance = cells.select(*(F.col(name).alias(f"cell_{name}") for name in targets), (F.col("weight") / F.col("tokens")).alias("chance"))
     same = [F.col(name).eqNullSafe(F.col(f"cell_{name}")) for name in targets]
     draw = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 53)) / F.lit(float(1 << 53))
     return (

@@ -159,9 +159,11 @@ def exact_groups(
 
     Texts are equal if their bytes are, with A-Z in lower case; null counts as
     empty.  ``keep`` is ``smallest`` or ``largest``: which id of a group stays.
-    Ids must not be null.  Rows that share id and text are all kept if one is.
+    Rows that share id and text are all kept if one is.  Rows without an id give way
+    to those with one; where none has one, ``keep_id`` is null and all are kept.
     """
     choose: Choose = {"smallest": min, "largest": max}[keep]
+    no_id = {"smallest": 2**63 - 1, "largest": -(2**63)}[keep]
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Copies within one batch become one row."""
@@ -188,7 +190,7 @@ def exact_groups(
             [pa.array([r[0] for r in rows], pa.binary()), *(pa.array([r[i] for r in rows], pa.int64()) for i in (1, 2))],
             ["digest", "keep_id", "group_size"])
 
-    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(no_id)).alias("id"), F.col(text_col).alias("text"))
     owners = (
         rows.mapInArrow(merge, "text binary, bytes bigint, hash bigint, owner bigint, copies bigint")
         .repartition("bytes", "hash")
@@ -196,6 +198,7 @@ def exact_groups(
     )
     return (
         rows.select("id", F.arrow_udf(_digests, "binary")("text").alias("digest")).join(owners, "digest")
-        .select(F.col("id").alias(id_col), F.col("digest").alias("text_sha256"), "keep_id", "group_size",
+        .select(F.nullif("id", F.lit(no_id)).alias(id_col), F.col("digest").alias("text_sha256"),
+                F.nullif("keep_id", F.lit(no_id)).alias("keep_id"), "group_size",
                 (F.col("id") == F.col("keep_id")).alias("kept"))
     )

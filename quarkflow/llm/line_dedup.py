@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarkflow.llm.row_keys import key_of
 from quarkflow.session import checkpoint_root
 
 
 def line_keys(text: Column) -> Column:
-    """A 64-bit key for every line, in order; null for lines without a visible ASCII or other character."""
+    """A 64-bit key for every line, in order; null for empty lines and lines of spaces."""
     return F.transform(
         F.split(text, "\n"),
         lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))
@@ -32,7 +33,7 @@ def boilerplate_lines(
     Rows without a site count as one site of their own.
     """
     lines = docs.select(
-        F.col(id_col).alias("id"), F.xxhash64(site_col).alias("site"),
+        key_of(id_col, text_col).alias("id"), F.xxhash64(site_col).alias("site"),
         F.explode(F.array_distinct(line_keys(F.col(text_col)))).alias("line"),
     ).where("line is not null")
     spread = lines.groupBy("line").agg(
@@ -51,7 +52,8 @@ def drop_boilerplate_lines(
 ) -> DataFrame:
     """``docs`` without boilerplate lines, each of which stays only in the document with the smallest id.
 
-    So a text copied to many sites is not lost.  Other lines, their order and
+    So a text copied to many sites is not lost.  Documents without an id give way to
+    those with one; rows that share the smallest id all keep the line.  Other lines, their order and
     blank lines stay as they are; null texts stay null, and a document may be
     left with an empty text.  ``limits`` go to :func:`boilerplate_lines`.
     """
@@ -59,11 +61,11 @@ def drop_boilerplate_lines(
     # stored, so that the join below has a shuffle of its own and Spark can split a very common line
     found = boilerplate_lines(docs, site_col, id_col, text_col, **limits).checkpoint()
     marked = (
-        docs.select(F.col(id_col).alias("id"), F.explode(F.array_distinct(line_keys(F.col(text_col)))).alias("line"))
+        docs.select(key_of(id_col, text_col).alias("id"), F.explode(F.array_distinct(line_keys(F.col(text_col)))).alias("line"))
         .join(found, "line").where("id != keeper").groupBy("id").agg(F.collect_set("line").alias("lines"))
     )
     text, drop = docs[text_col], marked["lines"]
     rest = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(drop, F.xxhash64(F.trim(line))))
-    return docs.join(marked.hint("shuffle_hash"), docs[id_col] == marked["id"], "left").select(*(
+    return docs.join(marked.hint("shuffle_hash"), key_of(docs[id_col], text) == marked["id"], "left").select(*(
         F.when(drop.isNull(), text).otherwise(F.array_join(rest, "\n")).alias(c) if c == text_col else docs[c]
         for c in docs.columns))

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 FIRST_STAND_IN = 1 << 62
 
 
-def key_of(id_col: str, text_col: str) -> Column:
+def key_of(id_col: str | Column, text_col: str | Column) -> Column:
     """The id as bigint or, without one, a hash of the text from ``FIRST_STAND_IN`` upwards.
 
     Equal texts without an id share a key, so such rows stay or go together, and
     any document with an id comes before them.
     """
     stand_in = F.shiftrightunsigned(F.xxhash64(text_col), 2).bitwiseOR(F.lit(FIRST_STAND_IN))
-    return F.coalesce(F.col(id_col).cast("bigint"), stand_in)
+    return F.coalesce((F.col(id_col) if isinstance(id_col, str) else id_col).cast("bigint"), stand_in)
 
 
 def id_of(key: str) -> Column:

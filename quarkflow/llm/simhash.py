@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarkflow.llm.components import connected_components
+from quarkflow.llm.row_keys import id_of, key_of
 from quarkflow.session import checkpoint_root
 
 _LANES = np.uint64(0x0101010101010101)
@@ -173,16 +174,20 @@ def segments_for(rows: int, max_bits: int) -> int:
 def simhash_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4, max_bits: int = 4,
 ) -> DataFrame:
-    """Columns ``id_col``, ``fingerprint`` (bigint) and ``component_id``, one row per document.
+    """Columns ``id_col``, ``fingerprint`` (bigint), ``component_id`` and ``kept``, one row per document.
 
     ``component_id`` is the smallest id that links reach.  Null and empty texts
     have fingerprint 0 and are linked like any other.  Equal fingerprints count
-    once in the search, so copies cost nothing.  Ids must not be null.
+    once in the search, so copies cost nothing.  Documents without an id are linked
+    too and never name a group; ``component_id`` is null if none of theirs has one.
+    ``kept`` marks one document of each group: that with the smallest id or, without
+    ids, one text.
     """
     checkpoint_root(docs.sparkSession)
     marked = docs.select(
-        F.col(id_col).alias("id"), fingerprints(F.col(text_col), shingle_words).alias("print")).checkpoint()
-    distinct = marked.groupBy("print").agg(F.min("id").alias("node")).checkpoint()
+        F.col(id_col).alias("id"), key_of(id_col, text_col).alias("key"), fingerprints(F.col(text_col), shingle_words).alias("print"),
+    ).checkpoint()
+    distinct = marked.groupBy("print").agg(F.min("key").alias("node")).checkpoint()
     segments = segments_for(distinct.count(), max_bits)
     masks = segment_masks(segments)
     shared = [sum(c) for c in combinations(masks, segments - max_bits)]
@@ -196,6 +201,6 @@ def simhash_groups(
     )
     groups = connected_components(links)
     named = distinct.join(groups, distinct.node == groups.node, "left").select(
-        "print", F.coalesce("component", distinct.node).alias("component_id"))
+        "print", F.coalesce("component", distinct.node).alias("group"))
     return marked.join(named, "print").select(
-        F.col("id").alias(id_col), F.col("print").alias("fingerprint"), "component_id")
+        F.col("id").alias(id_col), F.col("print").alias("fingerprint"), id_of("group").alias("component_id"), (F.col("key") == F.col("group")).alias("kept"))

@@ -36,3 +36,16 @@ def test_missing_and_repeated_ids(spark):
     drawn = corpus_pipeline.balance_sources(spark, spark.createDataFrame(kept, docs.schema), "").collect()
     unnamed = sum(r.doc_id is None for r in drawn)
     assert 0 < unnamed < 40 and len({r.text for r in drawn}) == len(drawn)
+
+
+def test_stages_leave_other_columns_alone_and_accept_no_rows(spark):
+    folder = tables("sf0.001")
+    docs = read_table(spark, folder, "documents").selectExpr(
+        "*", "-doc_id AS key", "'mine' AS kept", "2.5 AS base_failed", "7 AS text_hash", "doc_id AS quality_stats", "'r' AS row", "text AS component_id")
+    none = docs.limit(0)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, none, folder).count() == 0
+        out = stage(spark, docs, folder).cache()
+        assert out.columns == docs.columns and out.count() > 0
+        assert out.where("key = -doc_id AND kept = 'mine' AND base_failed = 2.5 AND text_hash = 7 AND quality_stats = doc_id AND row = 'r'").count() == out.count()
+    assert corpus_pipeline.STAGES[-1][1](spark, none, folder).count() == 0

@@ -73,7 +73,7 @@ class ByteBpe:
         tokens = read_ranks(path)
         self._model = sentencepiece.SentencePieceProcessor(model_proto=model_bytes(tokens))
         self._split = regex.compile(SPLIT)
-        self._pieces = PieceEncoder(self._encode_words, memory=64 << 20)
+        self._pieces = PieceEncoder(self._encode_words, memory=48 << 20, texts=500)
 
     def _encode_words(self, words: list[tuple[str, bool]]) -> list[bytes]:
         parts = [[word] if simple else self._split.findall(word) for word, simple in words]
@@ -102,25 +102,35 @@ def _decoder(path: str) -> list[bytes]:
     return piece_bytes(path)
 
 
+def _id_lists(texts: pa.Array, rank_file: str) -> pa.ListArray:
+    ids = _encoder(rank_file).encode(texts)
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.array([], np.int32)])))
+
+
+def _byte_strings(lists: pa.ListArray, rank_file: str) -> pa.Array:
+    token = _decoder(rank_file).__getitem__
+    return pa.array([b"".join(map(token, x.values.to_numpy().tolist())) if x.is_valid else None for x in lists], pa.binary())
+
+
 def encode(text: Column, rank_file: str) -> Column:
     """Token ids of each whole text as array<int>; a null or empty text has none.
 
     ``rank_file`` must be readable under the same path on every executor.
     """
-
-    def of(texts: pa.Array) -> pa.Array:
-        ids = _encoder(rank_file).encode(texts)
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.array([], np.int32)])))
-
-    return F.arrow_udf(of, "array<int>").asNondeterministic()(text)
+    return F.arrow_udf(lambda texts: _id_lists(texts, rank_file), "array<int>").asNondeterministic()(text)
 
 
 def decode(ids: Column, rank_file: str) -> Column:
     """The bytes that each array of token ids stands for; null for null."""
+    return F.arrow_udf(lambda lists: _byte_strings(lists, rank_file), "binary")(ids)
+
 
-    def of(lists: pa.Array) -> pa.Array:
-        token = _decoder(rank_file).__getitem__
-        return pa.array([b"".join(map(token, x.values.to_numpy().tolist())) if x.is_valid else None for x in lists], pa.binary())
+def encode_and_decode(text: Column, rank_file: str) -> Column:
+    """Struct of the ``ids`` of each text and the bytes ``decoded`` from them, by one process instead of two."""
+
+    def of(texts: pa.Array) -> pa.Array:
+        ids = _id_lists(texts, rank_file)
+        return pa.StructArray.from_arrays([ids, _byte_strings(ids, rank_file)], ["ids", "decoded"])
 
-    return F.arrow_udf(of, "binary")(ids)
+    return F.arrow_udf(of, "struct<ids:array<int>, decoded:binary>").asNondeterministic()(text)

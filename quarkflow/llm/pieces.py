@@ -17,8 +17,6 @@ BYTE_TO_CHAR = {b: chr(b) for b in _VISIBLE} | {b: chr(256 + i) for i, b in enum
 CHAR_TO_BYTE = {c: b for b, c in BYTE_TO_CHAR.items()}
 #: White space before a space: such a text is cut with more care.
 _ANY_GAP = r"[\s\x0B\x1C-\x1F\x{85}\pZ] "
-#: Texts that are taken apart together.
-BATCH = 2000
 #: Letters whose kind no Unicode version disputes, common marks, and single line ends before a letter.
 _LETTERS = "A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F"
 _SIMPLE = re.compile(rf" ?[{_LETTERS}]+|[.,;:!?]+|\n(?=[{_LETTERS}])")
@@ -39,11 +37,12 @@ class PieceEncoder:
     words and marks.  ``encode`` takes a list of distinct words, each with whether
     it is plain or still needs the tokenizer's own splitting, and returns their ids
     as the bytes of 32-bit integers.  A piece is encoded once while it is
-    remembered; all are forgotten when they take about ``memory`` bytes.
+    remembered; all are forgotten when they take about ``memory`` bytes.  So many
+    ``texts`` are taken apart together.
     """
 
-    def __init__(self, encode: Callable[[list[tuple[str, bool]]], list[bytes]], memory: int = 256 << 20):
-        self._encode, self._memory = encode, memory
+    def __init__(self, encode: Callable[[list[tuple[str, bool]]], list[bytes]], memory: int = 256 << 20, texts: int = 2000):
+        self._encode, self._memory, self._texts = encode, memory, texts
         self._known: dict[str, bytes] = {}  # by the piece without its leading space
         self._used = 0
 
@@ -54,8 +53,8 @@ class PieceEncoder:
 
     def batches(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Token ids of each text in turn; null counts as empty."""
-        for at in range(0, len(texts), BATCH):
-            yield from self._batch(texts.slice(at, BATCH).fill_null(""))
+        for at in range(0, len(texts), self._texts):
+            yield from self._batch(texts.slice(at, self._texts).fill_null(""))
 
     def _batch(self, texts: pa.Array) -> Iterator[np.ndarray]:
         careful = pc.match_substring_regex(texts, _ANY_GAP).to_pylist()

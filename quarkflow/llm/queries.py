@@ -56,8 +56,7 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = tokenizer_path(RANK_FILE)
     docs = read_table(spark, tables_dir, "documents")
     return (
-        docs.select("doc_id", byte_bpe.encode(F.col("text"), path).alias("ids"))
-        .withColumn("decoded", byte_bpe.decode(F.col("ids"), path))
+        docs.select("doc_id", byte_bpe.encode_and_decode(F.col("text"), path).alias("t")).select("doc_id", "t.*")
         .select(
             "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
             F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -1,5 +1,6 @@
 import base64
 import os
+from hashlib import sha256
 import zlib
 
 import numpy as np
@@ -9,7 +10,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarkflow.llm import byte_bpe, token_files
+from quarkflow.llm import byte_bpe, queries, token_files
 from quarkflow.llm.queries import tokenizer_path
 
 RANKS, TOKENIZER = tokenizer_path("byte_bpe_50k.tiktoken"), tokenizer_path("byte_bpe_50k.json")
@@ -82,3 +83,13 @@ def test_perfect_hash_numbers_keys_without_gaps():
     hashed = token_files.PerfectHash.build(keys)
     assert sorted(hashed.numbers(keys)) == list(range(50_000))
     assert zlib.crc32(b"") == 0 and len(token_files.PerfectHash.build(keys[:0]).levels) == 0
+
+
+def test_registered_digests(spark, docs, texts, encoding, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.token_round_trip(spark, str(tmp_path)).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        text = texts[row.doc_id] or ""
+        ids = encoding.encode_ordinary(text)
+        assert tuple(row)[1:] == (len(ids), sha256(" ".join(map(str, ids)).encode()).hexdigest(), sha256(text.encode()).hexdigest())

@@ -52,8 +52,8 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Token ids of every text, and whether decoding them gives the text back."""
     path = queries.tokenizer_path(queries.RANK_FILE)
     return (
-        docs.select("doc_id", "source", "lang", "text", byte_bpe.encode(F.col("text"), path).alias("ids"))
-        .withColumn("decoded", byte_bpe.decode(F.col("ids"), path))
+        docs.select("doc_id", "source", "lang", "text", byte_bpe.encode_and_decode(F.col("text"), path).alias("t"))
+        .select("doc_id", "source", "lang", "text", "t.*")
         .select("doc_id", "source", "lang", "ids", F.size("ids").cast("bigint").alias("n_tokens"),
                 (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("restored"))
     )

@@ -1,7 +1,9 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
-from quarkflow.llm.license_scan import SENTENCES, known_sentences, licences, scan_licences
+from quarkflow.llm.license_scan import GRANTS, NAMES, SENTENCES, known_sentences, licences, scan_licences
 
 MIT = """/* The MIT License (MIT)
  *
@@ -171,3 +173,79 @@ def test_every_known_sentence_is_found_on_its_own():
     for name, sentences in examples.items():
         for sentence in sentences:
             assert [found for found, _ in known_sentences(sentence)] == [name], sentence
+
+
+@pytest.mark.parametrize("name", ["MIT", "BSD-2-Clause", "BSD-3-Clause"])
+def test_reserved_rights_do_not_count_beside_a_licence(name):
+    assert licences("Copyright (c) 2019, The Authors. All rights reserved.\n\n" + NOTICES[name]) == ([name], [])
+    assert licences("Copyright (c) 2019, The Authors. All rights reserved.") == (["All-Rights-Reserved"], [])
+
+
+def test_reads_spdx_expressions():
+    for line, names in {
+        "SPDX-License-Identifier: (MIT OR Apache-2.0)": ["MIT", "Apache-2.0"],
+        "// SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0": ["GPL-2.0-only WITH Classpath-exception-2.0"],
+        "/* SPDX-License-Identifier: BSD-3-Clause AND (ISC OR Zlib) */\n\nint x;": ["BSD-3-Clause", "ISC", "Zlib"],
+        "# SPDX-License-Identifier: MIT\nor = 1": ["MIT"],
+    }.items():
+        assert licences(line) == (names, []), line
+
+
+def test_names_every_known_licence():
+    seen = set()
+    for licence, (names, versions) in NAMES.items():
+        for v in versions:
+            for name in names:
+                full, title = licence.format(v), name.format(f"version {v}" if v else "").strip().title()
+                if "licen" not in name:  # a short form, for sentences only
+                    assert licences(f"This library is licensed under {name.format(v)}.") == ([full], [])
+                    continue
+                for text in (title, f"This library is licensed under the terms of the {title}.", f"# {title}\n#\n# x"):
+                    assert licences(text) == ([full], []), text
+                seen.add(full)
+    assert len(seen) > 45
+    for licence, grants in GRANTS.items():
+        for grant in grants:
+            assert licences(f"{grant.capitalize()}.\n\nTHE SOFTWARE IS PROVIDED \"AS IS\".") == ([licence], [])
+
+
+def test_names_other_notices():
+    gnu = GNU.format("program", ":", "Affero ", 3)
+    for text, name in {
+        gnu: "AGPL-3.0",
+        """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES.""": "ISC",
+        "This Font Software is licensed under the SIL Open Font License, Version 1.1.\nThis license is copied below.": "OFL-1.1",
+        """This program and the accompanying materials are made available under the
+terms of the Eclipse Public License v. 2.0 which is available at
+https://www.eclipse.org/legal/epl-2.0.""": "EPL-2.0",
+        """Permission is granted to copy, distribute and/or modify this document
+under the terms of the GNU Free Documentation License, Version 1.3
+or any later version published by the Free Software Foundation;
+with no Invariant Sections.""": "GFDL-1.3",
+        "Distributed under the Boost Software License, Version 1.0.": "BSL-1.0",
+        "                                 Apache License\n                           Version 2.0, January 2004\n"
+        "                        http://www.apache.org/licenses/\n\n   TERMS AND CONDITIONS": "Apache-2.0",
+        "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Copyright (C) 2007": "GPL-3.0",
+        "Creative Commons Attribution-ShareAlike 4.0 International Public License\n\nBy exercising": "CC-BY-SA-4.0",
+    }.items():
+        assert licences(text) == ([name], []), name
+    assert licences("This file is not licensed under the Mozilla Public License 1.1.") == ([], [])
+
+
+#: Full texts that Debian systems keep, and the licence each must give.
+FULL_TEXTS = {
+    "Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL", "LGPL-3": "LGPL",
+    "MPL-1.1": "MPL-1.1", "MPL-2.0": "MPL-2.0", "GFDL-1.3": "GFDL-1.3", "CC0-1.0": "CC0-1.0", "BSD": "BSD-3-Clause"}
+
+
+@pytest.mark.parametrize("name", FULL_TEXTS)
+def test_names_full_texts(name):
+    path = f"/usr/share/common-licenses/{name}"
+    if not os.path.exists(path):
+        pytest.skip("this system keeps no licence texts")
+    with open(path, encoding="utf-8") as text:
+        assert licences(text.read())[0] == [FULL_TEXTS[name]]

@@ -21,6 +21,7 @@ from quarkflow.functions.columns import positive_score as positive_score_column
 from quarkflow.functions.draws import keyed_uniform
 from quarkflow.functions.f1 import f1_class1
 from quarkflow.operators import metrics as M
+from quarkflow.operators.intervals import metric_bounds, resampled_metrics
 from quarkflow.operators.models import has_probability
 from quarkflow.session import persist_result
 from quarkflow.tables import read_table
@@ -136,7 +137,10 @@ def evaluate_stored_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     A metric with a zero denominator is null, and so are all areas of a group
     holding only one class.
     """
-    counted = counted_predictions(spark, tables_dir)
+    return _stored_metrics(counted_predictions(spark, tables_dir))
+
+
+def _stored_metrics(counted: DataFrame) -> DataFrame:
     areas = M.rank_areas(counted, GROUP, "label", "raw_margin", weight="_w")
     one_class = (F.col("positives") == 0) | (F.col("negatives") == 0)
     areas = areas.select(
@@ -153,6 +157,18 @@ def evaluate_stored_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "tn", "fp", "fn", "tp", "f1_weighted", "f1_class1"))
 
 
+def metric_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ROC area, average precision and F1 of every stored model, each with its 95 % confidence interval."""
+    metrics = ["auc_roc", "average_precision", "f1_class1"]
+    counted = counted_predictions(spark, tables_dir)
+    values = _stored_metrics(counted).select(*GROUP, F.inline(F.array(*(
+        F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in metrics))))
+    resampled = persist_result(resampled_metrics(counted, GROUP, "label", "raw_margin", "prediction", "_w"))
+    known = F.col("value").isNotNull()
+    return values.join(metric_bounds(resampled, GROUP, metrics), [*GROUP, "metric"], "left").select(
+        *GROUP, "metric", "value", F.when(known, F.col("low")).alias("low"), F.when(known, F.col("high")).alias("high"))
+
+
 def threshold_metrics(spark: SparkSession, tables_dir: str,
                       threshold: float = 0.5) -> DataFrame:
     """Probability-based evaluation: predict at probability >= threshold.

@@ -10,16 +10,20 @@ all training rows, scored on the held-out rows and saved.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarkflow.functions.draws import FOLD, SAMPLE, keyed_uniform
 from quarkflow.operators import layout
 from quarkflow.operators import metrics as M
 from quarkflow.operators import tuning as T
 from quarkflow.operators.models import model_pipeline, score
-from quarkflow.operators.sampling import kfold_assign
+from quarkflow.operators.sampling import kfold_assign, train_test
+from quarkflow.plans.events import TRAIN_FRACTION, clean
 from quarkflow.plans.training import split_rows
 from quarkflow.schema import EVENT_KEY, FEATURES, LABEL
 from quarkflow.session import new_run_id, persist_result, scratch_dir
@@ -116,6 +120,48 @@ def cv_results(spark: SparkSession, tables_dir: str, preset: Preset = LIGHT,
     return _ranked(fold_metrics, grid, preset, run_id or new_run_id())
 
 
+def _judge(train: DataFrame, held_out: DataFrame, points: list[dict], parallelism: int = 4) -> tuple[int, dict[int, float | None], dict]:
+    """Number of training rows, and each point's ROC area on ``held_out`` and fitted model; none if a class is missing."""
+    with layout.balanced_cache(train) as (rows,):
+        counts = dict(rows.groupBy(LABEL).count().collect())
+        if len(counts) < 2:
+            return sum(counts.values()), {}, {}
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            fitted = dict(zip((p["point"] for p in points), pool.map(lambda p: _pipeline(p, False).fit(rows), points)))
+    scored = reduce(DataFrame.unionByName, (
+        score(model, held_out, [LABEL]).select(F.lit(point).alias("point"), LABEL, "raw_margin") for point, model in fitted.items()))
+    areas = M.rank_areas(scored, ["point"], LABEL, "raw_margin").select("point", "auc_roc")
+    return sum(counts.values()), dict(areas.collect()), fitted
+
+
+def race_settings(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Find good boosted-tree settings on all clean events with few fits.
+
+    Every point of the full grid is fitted on an eighth of the rows.  The better half goes on to
+    twice as many rows, and so on; the winner of the third round is fitted on all training
+    rows, saved and scored on the test rows.  Returns the last round of each point.
+    """
+    points = T.grid_points(param_grid(spark, tables_dir), FULL.name)
+    rows = clean(spark, tables_dir).select(EVENT_KEY, LABEL, *FEATURES)
+    last: dict[int, tuple[int, int, float | None]] = {}
+    racing = points
+    with layout.balanced_cache(*train_test(rows, EVENT_KEY, TRAIN_FRACTION)) as (train, test):
+        learns = keyed_uniform(EVENT_KEY, FOLD) < 2 / 3
+        for number, share in enumerate((1 / 8, 1 / 4, 1 / 2, None), 1):
+            if not racing:
+                break
+            part = train if share is None else train.where(learns & (keyed_uniform(EVENT_KEY, SAMPLE) < share))
+            n, areas, models = _judge(part, test if share is None else train.where(~learns), racing)
+            last |= {p["point"]: (number, n, areas.get(p["point"])) for p in racing}
+            racing = sorted(racing, key=lambda p: (-(areas.get(p["point"]) or 0.0), p["point"]))
+            racing = racing[:1 if number >= 3 else (len(racing) + 1) // 2]
+        for model in models.values() if points else ():
+            save_model(model, model_dir or scratch_dir(spark, "models"), "gbt_raced", new_run_id())
+    return spark.createDataFrame(
+        [(p["point"], *(p.get(name) for name in FULL.params), *last[p["point"]]) for p in points],
+        "point int, maxDepth int, maxIter int, stepSize double, rounds int, n_train bigint, auc_roc double")
+
+
 def tune(spark: SparkSession, tables_dir: str, preset: Preset, out_dir: str | None = None,
          run_id: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Run a grid search end to end.

@@ -373,10 +373,15 @@ def feature_drift_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = clean(spark, tables_dir)
     long = rows.select("run_number", F.inline(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in FEATURES])))
-    per_run = long.groupBy("run_number", "feature").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("value").alias("run_mean"))
-    overall = long.groupBy("feature").agg(F.avg("value").alias("overall_mean"),
-                                          F.stddev_samp("value").alias("overall_stddev"))
+    run, feature = F.col("run_number"), F.col("feature")
+    # one pass gives runs and the whole table; a row per run and feature is stored
+    stats = persist_result(
+        long.groupingSets([[run, feature], [feature]], run, feature).agg(
+            F.grouping("run_number").alias("whole"), F.count(F.lit(1)).alias("n"),
+            F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev")))
+    per_run = stats.where("whole = 0").select("run_number", "feature", "n", F.col("mean").alias("run_mean"))
+    overall = stats.where("whole = 1").select(
+        "feature", F.col("mean").alias("overall_mean"), F.col("stddev").alias("overall_stddev"))
     z = (F.col("run_mean") - F.col("overall_mean")) / \
         (F.col("overall_stddev") / F.sqrt(F.col("n")))
     return (per_run.join(F.broadcast(overall), "feature")

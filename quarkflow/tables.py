@@ -2,9 +2,21 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def read_if_stored(spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame | None:
+    """The table stored under ``path``, or None if there is none yet."""
+    try:
+        return spark.read.schema(schema).format(file_format).load(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

@@ -8,7 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from quarkflow.operators.merge import compact, merge_batch, read_merged
+from quarkflow.operators.merge import compact, compact_if_worn, merge_batch, read_merged
 from quarkflow.operators.models import model_pipeline, score
 from quarkflow.schema import FEATURES
 from quarkflow.streaming.events import start_event_scoring, start_label_counts, start_score_confusion_counts
@@ -46,6 +46,19 @@ def test_merge_keeps_highest_version_whatever_the_batches(spark, scratch):
             assert rows_now.count() == 4
 
 
+def test_repeated_batches_add_nothing_and_worn_tables_are_written_anew(spark, scratch):
+    target, fresh, key = f"{scratch}/t", f"{scratch}/fresh", ("event_id", "reco_version")
+    rows = [(i, 1, 1, None, 1.0, None) for i in range(100)] + [(None, 1, 1, None, 0.0, None)]
+    for _ in range(2):
+        merge_batch(spark.createDataFrame(rows, EVENT_SCHEMA), target, *key)
+        assert spark.read.parquet(target).count() == 101
+    for replaced, place in ((10, target), (40, fresh)):
+        merge_batch(spark.createDataFrame([(i, 1, 1 + replaced, None, 0.0, None) for i in range(replaced)], EVENT_SCHEMA), target, *key)
+        assert compact_if_worn(spark, target, fresh, *key) == place
+    assert spark.read.parquet(target).count() == 151 and spark.read.parquet(fresh).count() == 101
+    assert spark.read.parquet(fresh).where("reco_version = 41").count() == 40
+
+
 def test_merge_keeps_stored_rows_without_success_markers(spark, scratch):
     target, marker = os.path.join(scratch, "t"), "mapreduce.fileoutputcommitter.marksuccessfuljobs"
     conf = spark.sparkContext._jsc.hadoopConfiguration()

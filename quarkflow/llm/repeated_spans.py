@@ -13,7 +13,11 @@ texts with one id.
    suffix array: backward extension on the Burrows-Wheeler transform finds
    common prefixes by increasing length and stops at ``length``; rows it has not
    parted by then begin with the same window.
-3. Each document's repeated windows are gathered and cut from its text.
+3. A gram with too many different runs for one task is made longer first.  Each of its
+   windows holds half of the missing bytes on the left or on the right of the gram;
+   with these added to the gram, the runs part into smaller groups.  Equal runs are
+   repeats again, small groups go to the suffix array, and large ones are parted once more.
+4. Each document's repeated windows are gathered and cut from its text.
 """
 
 from __future__ import annotations
@@ -41,16 +45,21 @@ def _words(data: bytes, order: str = "<") -> np.ndarray:
     return np.ndarray((len(data) - 7,), f"{order}u8", data, strides=(1,))
 
 
+def gram_hashes(data: bytes) -> np.ndarray:
+    """The hash of the gram at each position."""
+    words = _words(data)
+    value = np.zeros(len(data) - GRAM + 1, np.uint64)
+    for shift, factor in ((0, 0x9E3779B97F4A7C15), (8, 0xC2B2AE3D27D4EB4F), (16, 0x165667B19E3779F9)):
+        value = (value ^ words[shift:shift + len(value)]) * np.uint64(factor)
+        value ^= value >> np.uint64(32)
+    return value
+
+
 def cut_runs(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, number of windows and gram hash of each run of windows in ``data``."""
     starts, sizes, grams = [], [], []
     for at in range(0, len(data) - length + 1, STRETCH):
-        part = data[at:at + STRETCH + length - 1]
-        words = _words(part)
-        value = np.zeros(len(part) - GRAM + 1, np.uint64)
-        for shift, factor in ((0, 0x9E3779B97F4A7C15), (8, 0xC2B2AE3D27D4EB4F), (16, 0x165667B19E3779F9)):
-            value = (value ^ words[shift:shift + len(value)]) * np.uint64(factor)
-            value ^= value >> np.uint64(32)
+        value = gram_hashes(data[at:at + STRETCH + length - 1])
         # least hash of each window, the first of equal ones: widen the span under the minimum step by step
         least, span = value & ~_POSITION | np.arange(len(value), dtype=np.uint64), 1
         wanted = length - GRAM + 1
@@ -141,8 +150,9 @@ def _batch(schema: pa.Schema, *columns: np.ndarray) -> pa.RecordBatch:
 _RUNS = pa.schema([(n, pa.int64()) for n in ("deal", "gram", "content", "id", "twin", "start", "size")])
 _NOTES = pa.schema([(n, pa.int64()) for n in ("kind", "gram", "id", "twin", "start", "size")])
 _SHARED = pa.schema([("gram", pa.int64()), ("id", pa.int64()), ("twin", pa.int64()), ("start", pa.int64()), ("data", pa.binary())])
+_CROWDED = _SHARED.append(pa.field("place", pa.int64()))
 _REPEATS = pa.schema([(n, pa.int64()) for n in ("id", "twin", "start", "size")])
-REPEAT, COMPARE, COMPARE_SPREAD = 0, 1, 2
+REPEAT, COMPARE, CROWDED = 0, 1, 2
 
 
 def _ddl(schema: pa.Schema) -> str:
@@ -189,7 +199,7 @@ def _settle_runs(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Re
     new_gram = np.r_[True, gram[1:] != gram[:-1]]
     new = new_gram | np.r_[True, content[1:] != content[:-1]]
     kinds = np.add.reduceat(new, np.flatnonzero(new_gram), dtype=np.int64)[np.cumsum(new_gram) - 1]
-    kind = np.where(new, np.where(kinds > most, COMPARE_SPREAD, COMPARE), REPEAT)
+    kind = np.where(new, np.where(kinds > most, CROWDED, COMPARE), REPEAT)
     told = ~new | (kinds > 1)
     yield _batch(_NOTES, kind[told], gram[told], owner[told], twin[told], start[told], size[told])
 
@@ -233,6 +243,41 @@ def _compare_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
         yield settled(rows)
 
 
+def _lengthen_grams(batches: Iterator[pa.RecordBatch], length: int, width: int, more: int) -> Iterator[pa.RecordBatch]:
+    """Part each run by which side of its gram has ``more`` bytes in every window, and add them to the gram.
+
+    ``place`` is where the gram, of ``width`` bytes, lies in the run's data.
+    """
+    for batch in batches:
+        rows = []
+        for gram, owner, twin, start, data, *place in zip(*(c.to_pylist() for c in batch.columns)):
+            at = place[0] if place else int(np.argmax(gram_hashes(data).view(np.int64) == gram))
+            windows, turn = len(data) - length + 1, max(0, at - more + 1)  # from here on windows reach too little to the left
+            for side, low, high, left in ((0, 0, min(turn, windows), at - more), (1, turn, windows, at)):
+                if low < high:
+                    longer = xxhash.xxh3_64_intdigest(data[left:left + width + more], (gram + side) % (1 << 64))
+                    rows.append((longer - (1 << 63), owner, twin, start + low, data[low:high + length - 1], left - low))
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * len(_CROWDED), _CROWDED)], schema=_CROWDED)
+
+
+def _part_crowded(runs: DataFrame, length: int, most: int) -> tuple[DataFrame, DataFrame]:
+    """Repeats among runs whose grams have over ``most`` of them, and the runs still to compare, in groups of ``most`` at most."""
+    spark, width, where = runs.sparkSession, GRAM, F.struct("id", "twin", "start")
+    repeats, small = spark.createDataFrame([], _ddl(_REPEATS)), spark.createDataFrame([], _ddl(_SHARED))
+    while width < length and not runs.isEmpty():
+        more = (length - width + 1) // 2
+        parts = runs.mapInArrow(lambda b, width=width, more=more: _lengthen_grams(b, length, width, more), _ddl(_CROWDED)).checkpoint()
+        width += more
+        first = parts.groupBy("gram", "data").agg(F.min(where).alias("first"), F.min("place").alias("place")).checkpoint()
+        repeats = repeats.unionByName(parts.drop("place").join(first, ["gram", "data"]).where(where > F.col("first")).select(
+            "id", "twin", "start", (F.length("data") - length + 1).cast("bigint").alias("size")))
+        kinds = first.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1")
+        rest = first.join(kinds, "gram").select("gram", "first.*", "data", "place", "kinds")
+        small = small.unionByName(rest.where(F.col("kinds") <= most).drop("place", "kinds"))
+        runs = rest.where(F.col("kinds") > most).drop("kinds")
+    return repeats, small  # grams as long as a window have equal runs only
+
+
 def _cut(texts: pa.Array, repeats: pa.Array, length: int) -> pa.Array:
     spans, kept = [], []
     for text, found in zip(texts.cast(pa.binary()), repeats):
@@ -262,8 +307,8 @@ def drop_repeated_spans(
     bytes stay whole.  A row that repeats another's id and text is the same
     document again and gets the same result; it does not count as an earlier
     passage.  Different texts may share an id, and null ids come first.
-    ``length`` is 31 at least.  Grams with over ``most_compared`` different runs are too many for
-    one task; their windows are compared one by one in a shuffle of their own.
+    ``length`` is 31 at least.  A gram with over ``most_compared`` different runs is made longer until
+    no task has to compare more than that.
     """
     if length < GRAM + 7:
         raise ValueError(f"length must be {GRAM + 7} at least")
@@ -283,16 +328,13 @@ def drop_repeated_spans(
         # left joins keep the shuffle of the texts the same each time, so that Spark reuses it
         return texts.join(wanted.hint("shuffle_hash"), document, "left").mapInArrow(lambda b: _fetch_runs(b, length), _ddl(_SHARED))
 
-    repeats = notes.where(F.col("kind") == REPEAT).select(*document, "start", "size").unionByName(
-        fetch(COMPARE).repartition("gram").sortWithinPartitions("gram")
-        .mapInArrow(lambda b: _compare_runs(b, length), _ddl(_REPEATS)))
-    if not notes.where(F.col("kind") == COMPARE_SPREAD).isEmpty():
-        windows = fetch(COMPARE_SPREAD).select(
-            *document, "start", "data", F.explode(F.sequence(F.lit(0), F.length("data") - length)).alias("shift"),
-        ).select(*document, (F.col("start") + F.col("shift")).alias("start"), F.md5(F.substring("data", F.col("shift") + 1, F.lit(length))).alias("window"))
-        first = windows.groupBy("window").agg(F.min(F.struct(*document, "start")).alias("first"))
-        repeats = repeats.unionByName(
-            windows.join(first, "window").where(F.struct(*document, "start") > F.col("first")).select(*document, "start", F.lit(1).cast("bigint").alias("size")))
+    repeats = notes.where(F.col("kind") == REPEAT).select(*document, "start", "size")
+    shared = fetch(COMPARE)
+    if not notes.where(F.col("kind") == CROWDED).isEmpty():
+        more_repeats, smaller = _part_crowded(fetch(CROWDED), length, most_compared)
+        repeats, shared = repeats.unionByName(more_repeats), shared.unionByName(smaller)
+    repeats = repeats.unionByName(
+        shared.repartition("gram").sortWithinPartitions("gram").mapInArrow(lambda b: _compare_runs(b, length), _ddl(_REPEATS)))
     found = repeats.groupBy(document).agg(F.collect_list(F.struct("start", "size")).alias("repeats"))
     cut = F.arrow_udf(lambda t, r: _cut(t, r, length), "struct<spans:array<struct<start:bigint,end:bigint>>,kept:binary>")
     return texts.join(found.hint("shuffle_hash"), document, "left").select(

@@ -48,6 +48,23 @@ def test_repeated_rows_are_one_document(spark, most):
         assert kept in (sorted([c, d[150:] + "|"], key=len), sorted([c[:100] + c[300:], d[150:] + "|" + c[100:300]], key=len))
 
 
+@pytest.mark.parametrize("most", [1, 5])
+def test_one_passage_in_many_surroundings(spark, most):
+    """Made-up texts around one long passage, some sharing more of it than others, and periodic ones."""
+    rng = random.Random(6)
+    passage, near = ("".join(rng.choices("abcdefgh ", k=n)) for n in (130, 60))
+    texts = {}
+    for i in range(120):
+        left, right = ("".join(rng.choices("xyz", k=rng.randint(0, 90))) for _ in range(2))
+        cut = rng.choice([0, 0, 0, 20, 45])
+        texts[i] = left + rng.choice(["", near, near[30:]]) + passage[cut:] + rng.choice(["", near, near[:20]]) + right
+    texts |= {200 + i: "ab" * (60 + i) + "c" * (i % 3) for i in range(12)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").repartition(4)
+    wanted = plain_cut(texts, 100)
+    found = {x.doc_id: ([tuple(s) for s in x.spans], bytes(x.kept)) for x in r.drop_repeated_spans(docs, most_compared=most).collect()}
+    assert found == wanted
+
+
 def test_runs_cover_every_window_once(monkeypatch):
     monkeypatch.setattr(r, "STRETCH", 500)
     rng = random.Random(0)

@@ -84,12 +84,17 @@ def json_records_write(df: DataFrame, store: str,
     """Write one JSON record per (run_id, model), replacing only those partitions.
 
     Partitions not present in ``df`` are left untouched (dynamic partition
-    overwrite); records with a null partition value are not stored.
+    overwrite); records with a null partition value are not stored.  Creating a
+    file takes far longer than filling it, so the records are spread over
+    ``spark.sql.shuffle.partitions`` tasks however few bytes they have.
     """
     keep = df
     for c in partition_by:
         keep = keep.where(F.col(c).isNotNull())
-    (keep.write.mode("overwrite")
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # placed by a hash of its own: a shuffle by the bare columns is dropped where one went before, and merged into few tasks
+    (keep.repartition(tasks, F.xxhash64(*partition_by))
+     .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by)
      .json(store))

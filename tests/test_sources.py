@@ -149,6 +149,15 @@ def test_record_store_overwrites_only_written_partitions(spark, scratch):
     assert rows == {("r1", "gbt"): 0.9, ("r1", "logreg"): 0.7}
 
 
+def test_record_store_is_written_by_many_tasks(spark, scratch):
+    records = spark.range(80).select(F.format_string("r%d", "id").alias("run_id"), F.lit("gbt").alias("model"), "id")
+    latest = records.groupBy("run_id", "model").agg(F.max("id").alias("f1"))
+    rec_io.json_records_write(latest, scratch)
+    files = glob.glob(os.path.join(scratch, "*", "*", "part-*"))
+    tasks = {os.path.basename(f).split("-")[1] for f in files}
+    assert len(files) == 80 and len(tasks) == 8
+
+
 def test_only_plain_decimal_numbers_are_read(spark, scratch):
     fields = ["1.5", "+.5", "-2e3", "7.", "NaN", "1.5d", "2f", "Infinity", "Inf", " 3.5 ", "0x1p3", "1.2.3", "", "１２"]
     with open(os.path.join(scratch, "a.csv"), "w", encoding="utf-8") as out:

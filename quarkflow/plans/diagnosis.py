@@ -6,7 +6,7 @@ Each ``*_SQL`` constant states the same result in DuckDB SQL; tests compare.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarkflow.operators import metrics as M
@@ -15,6 +15,7 @@ from quarkflow.plans.events import events
 from quarkflow.plans.scores import GROUP, stored_predictions
 from quarkflow.schema import EVENT_KEY, EVENT_VERSION, FEATURES
 from quarkflow.session import persist_result
+from quarkflow.tables import read_table
 
 PAIR = ["score_run_a", "model_a", "score_run_b", "model_b"]
 
@@ -71,20 +72,31 @@ def errors_by_feature_region(spark: SparkSession, tables_dir: str, regions: int
     region 0 holds the rows where the feature is null or NaN.  Feature values
     are those of an event's first reconstruction.
     """
+    # every scored event gives a row per feature, so more tasks share them than other shuffles have
+    tasks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     first = events(spark, tables_dir).where(F.col(EVENT_VERSION) == 1).select(
-        EVENT_KEY, *(F.when(~is_bad_value(c), F.col(c)).alias(c) for c in FEATURES)).dropDuplicates([EVENT_KEY])
+        EVENT_KEY, *(F.when(~is_bad_value(c), F.col(c)).alias(c) for c in FEATURES)
+    ).repartition(tasks, EVENT_KEY).dropDuplicates([EVENT_KEY])
     wrong = (~F.col("prediction").eqNullSafe(F.col("label"))).cast("int").alias("wrong")
     cells = stored_predictions(spark, tables_dir).select(*GROUP, EVENT_KEY, wrong).join(first, EVENT_KEY).select(
-        *GROUP, "wrong", F.inline(F.array(*(
-            F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in FEATURES))))
-
-    key = [*GROUP, "feature"]
+        *GROUP, "wrong", F.posexplode(F.array(*FEATURES)).alias("position", "value"))
+    name = F.element_at(F.array(*map(F.lit, FEATURES)), F.col("position") + 1).alias("feature")
+
+    # one number stands for run, model and feature, as their names would fill a task's memory
+    scorers = read_table(spark, tables_dir, "event_scores").select(*GROUP).distinct().withColumn(
+        "scorer", F.row_number().over(Window.orderBy(*GROUP)))  # few rows
+    numbered = cells.join(F.broadcast(scorers), GROUP).select(
+        (F.col("scorer") * len(FEATURES) + F.col("position")).alias("cell"), "wrong", "value")
     rows, valid = F.col("_p") + F.col("_q"), F.col("_tot_p") + F.col("_tot_q")
     below = (valid - F.col("_cp") - F.col("_cq")).cast("bigint")
     region = (1 + F.floor(regions * below / valid)).cast("int")
-    present = M.running_counts(cells, key, "wrong", "value").groupBy(*key, region.alias("region")).agg(
+    counted = M.running_counts(numbered, ["cell"], "wrong", "value").groupBy("cell", region.alias("region")).agg(
         F.sum(rows).alias("n"), F.min("_s").alias("low"), F.max("_s").alias("high"), F.sum("_p").alias("errors"))
-    missing = cells.where(F.col("value").isNull()).groupBy(*key, F.lit(0).alias("region")).agg(
+    present = counted.select(
+        F.floor(F.col("cell") / len(FEATURES)).cast("int").alias("scorer"), (F.col("cell") % len(FEATURES)).alias("position"),
+        "region", "n", "low", "high", "errors").join(F.broadcast(scorers), "scorer").select(
+        *GROUP, name, "region", "n", "low", "high", "errors")
+    missing = cells.where(F.col("value").isNull()).groupBy(*GROUP, name, F.lit(0).alias("region")).agg(
         F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"), F.sum("wrong").alias("errors"))
     return present.unionByName(missing).withColumn("error_rate", F.col("errors") / F.col("n"))
 
